@@ -168,7 +168,7 @@ def finish(name: str, staged: DataFrame, spec: TableSpec) -> LoadResult:
     """Split staged rows into the curated table, the quarantine and the load report."""
     cols = list(spec.columns)
     table = staged.filter(F.col(REASON).isNull()).select(
-        *[F.col(f"{c}__clean").alias(c) for c in cols]
+        *[F.col(f"{c}__clean").alias(c) for c in spec.curated_columns]
     )
     quarantine = staged.filter(F.col(REASON).isNotNull()).select(
         F.lit(name).alias("table_name"),

@@ -23,6 +23,12 @@ class TableSpec:
     dates: dict[str, str] = field(default_factory=dict)
     # Key compared after trimming white space (text keys).
     trim_key: bool = False
+    # Column order of the curated table, when it differs from the raw order.
+    curated_order: tuple[str, ...] = ()
+
+    @property
+    def curated_columns(self) -> tuple[str, ...]:
+        return self.curated_order or self.columns
 
 
 PLANS = TableSpec(
@@ -55,6 +61,7 @@ SUBSCRIPTION = TableSpec(
     columns=("subscription_id", "member_id", "period", "plan_id", "is_new"),
     widths={"plan_id": 20, "is_new": 20},
     dates={"period": "month"},
+    curated_order=("subscription_id", "member_id", "plan_id", "period", "is_new"),
 )
 
 VIEWING_HISTORY = TableSpec(
