@@ -2,7 +2,9 @@
 
 ``source_dir`` holds the raw tables as ``<name>.parquet``.  Analyses curate the
 raw tables in the same plan (see :class:`reelmetrics.plans.warehouse.Warehouse`),
-so a job always reflects the load rules.  Jobs that store output write below
+so a job always reflects the load rules.  For repeated analysis of large
+inputs, run :func:`reelmetrics.plans.warehouse.load_warehouse` once and build
+``Warehouse.from_curated`` on its output instead.  Jobs that store output write below
 the session's output root (:func:`reelmetrics.session.output_root`).
 """
 
@@ -18,6 +20,7 @@ from reelmetrics.sources.raw import read_raw, read_raw_tables
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
+    """Curated tables of ``source_dir`` as lazy plans, optimized together with the job."""
     return Warehouse.from_source(spark, source_dir)
 
 

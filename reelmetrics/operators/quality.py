@@ -36,13 +36,16 @@ RECORD = "_record"
 class LoadResult:
     """Outcome of loading one table.
 
-    ``table`` holds the curated rows.  ``quarantine`` has one row per distinct
+    ``base`` is the output of :func:`stage` (collapsed rows after the row
+    checks); the key and reference checks read it twice, so callers that run
+    several actions persist it.  ``table`` holds the curated rows.  ``quarantine`` has one row per distinct
     rejected raw row: table_name, reason, value (the offending raw value as
     text), record (the raw row as JSON) and rows (how many identical input rows
     it stands for).  ``report`` counts input rows per outcome.
     """
 
     name: str
+    base: DataFrame
     staged: DataFrame
     table: DataFrame
     quarantine: DataFrame
@@ -59,6 +62,9 @@ def stage(raw: DataFrame, spec: TableSpec) -> DataFrame:
     Output: the raw columns, ``c__clean`` for every column, ``_copies`` (input
     rows collapsed into this one), ``_reason`` (bad_number, bad_date, too_long
     or NULL) and ``_value`` (the offending raw value as text).
+
+    The work is layered so each expression is evaluated once per row: text is
+    trimmed once, parsed once, and the checks read those columns.
     """
     cols = list(spec.columns)
     raw = raw.select(*cols)
@@ -67,40 +73,46 @@ def stage(raw: DataFrame, spec: TableSpec) -> DataFrame:
     distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
 
     types = {f.name: f.dataType for f in raw.schema.fields}
-    clean: dict[str, Column] = {}
-    bad_number: list[tuple[str, Column]] = []
-    bad_date: list[tuple[str, Column]] = []
-    too_long: list[tuple[str, Column]] = []
+    text_cols = [n for n in cols if isinstance(types[n], T.StringType)]
+    trimmed = distinct_rows.select(
+        *cols, F.col(COPIES), *[blank_to_null(n).alias(f"{n}__trim") for n in text_cols]
+    )
+
+    clean: list[Column] = []
+    checks: dict[str, list[tuple[str, Column]]] = {"bad_number": [], "bad_date": [], "too_long": []}
     for name in cols:
-        c = F.col(name)
-        if isinstance(types[name], T.StringType):
-            trimmed = blank_to_null(c)
-            if name in spec.numbers:
-                value = F.when(trimmed.rlike(r"^[0-9]+$"), trimmed.try_cast("int"))
-                bad_number.append((name, trimmed.isNotNull() & value.isNull()))
-            elif name in spec.dates:
-                value = _PARSERS[spec.dates[name]](trimmed)
-                bad_date.append((name, trimmed.isNotNull() & value.isNull()))
-            else:
-                value = trimmed
-            if name in spec.widths:
-                too_long.append((name, F.coalesce(octet_length_over(trimmed, spec.widths[name]), F.lit(False))))
-            clean[name] = value
+        if name not in text_cols:
+            clean.append(F.col(name).alias(f"{name}__clean"))
+            continue
+        t = F.col(f"{name}__trim")
+        if name in spec.numbers:
+            value = F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
+        elif name in spec.dates:
+            value = _PARSERS[spec.dates[name]](t)
         else:
-            clean[name] = c
-
-    reason: Column = F.lit(None).cast("string")
-    value: Column = F.lit(None).cast("string")
-    # Build the CASE from the last check to the first so the first failing wins.
-    checks = [("bad_number", bad_number), ("bad_date", bad_date), ("too_long", too_long)]
-    for label, items in reversed(checks):
-        for name, failed in reversed(items):
-            reason = F.when(failed, F.lit(label)).otherwise(reason)
-            value = F.when(failed, _as_text(F.col(name))).otherwise(value)
-
-    return distinct_rows.select(
+            value = t
+        clean.append(value.alias(f"{name}__clean"))
+        if name in spec.widths:
+            checks["too_long"].append((name, F.coalesce(octet_length_over(t, spec.widths[name]), F.lit(False))))
+    parsed = trimmed.select(*cols, F.col(COPIES), *[F.col(f"{n}__trim") for n in text_cols], *clean)
+    for name in cols:
+        t = F.col(f"{name}__trim") if name in text_cols else None
+        if name in spec.numbers:
+            checks["bad_number"].append((name, t.isNotNull() & F.col(f"{name}__clean").isNull()))
+        elif name in spec.dates:
+            checks["bad_date"].append((name, t.isNotNull() & F.col(f"{name}__clean").isNull()))
+
+    # The first failing check in reason order, then column order, names the reason.
+    ordered = [(label, name, failed) for label in ("bad_number", "bad_date", "too_long") for name, failed in checks[label]]
+    if ordered:
+        reason = F.coalesce(*[F.when(failed, F.lit(label)) for label, _, failed in ordered])
+        value = F.coalesce(*[F.when(failed, _as_text(F.col(name))) for _, name, failed in ordered])
+    else:
+        reason = F.lit(None).cast("string")
+        value = F.lit(None).cast("string")
+    return parsed.select(
         *cols,
-        *[clean[n].alias(f"{n}__clean") for n in cols],
+        *[F.col(f"{n}__clean") for n in cols],
         F.col(COPIES),
         reason.alias(REASON),
         value.alias(VALUE),
@@ -118,10 +130,10 @@ def flag_duplicate_keys(staged: DataFrame, key_clean: str, key_value: Column) ->
     """
     alive = F.col(REASON).isNull()
     dup_keys = (
-        staged.filter(alive & F.col(key_clean).isNotNull())
+        staged.filter(alive)
         .groupBy(key_clean)
         .agg(F.count(F.lit(1)).alias("_variants"))
-        .filter(F.col("_variants") > 1)
+        .filter((F.col("_variants") > 1) & F.col(key_clean).isNotNull())
         .select(F.col(key_clean).alias("_dup_key"), F.lit(True).alias("_is_dup"))
     )
     joined = staged.join(dup_keys, staged[key_clean] == dup_keys["_dup_key"], "left")
@@ -164,7 +176,7 @@ def flag_missing_reference(
     )
 
 
-def finish(name: str, staged: DataFrame, spec: TableSpec) -> LoadResult:
+def finish(name: str, base: DataFrame, staged: DataFrame, spec: TableSpec) -> LoadResult:
     """Split staged rows into the curated table, the quarantine and the load report."""
     cols = list(spec.columns)
     table = staged.filter(F.col(REASON).isNull()).select(
@@ -182,4 +194,4 @@ def finish(name: str, staged: DataFrame, spec: TableSpec) -> LoadResult:
         .agg(F.sum(COPIES).cast("long").alias("rows"))
         .select(F.lit(name).alias("table_name"), "outcome", "rows")
     )
-    return LoadResult(name, staged, table, quarantine, report)
+    return LoadResult(name, base, staged, table, quarantine, report)

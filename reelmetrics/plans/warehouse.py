@@ -13,51 +13,51 @@ writes the curated tables, the quarantine and the report as Parquet.
 from __future__ import annotations
 
 import os
-from functools import cached_property
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.operators.quality import (
-    REASON,
     LoadResult,
     finish,
     flag_duplicate_keys,
     flag_missing_reference,
     stage,
 )
+from reelmetrics.session import checkpoint_dir
 from reelmetrics.sources.raw import read_raw_tables
-from reelmetrics.sources.specs import MEMBERS, MOVIES, PLANS, SPECS, SUBSCRIPTION, VIEWING_HISTORY
+from reelmetrics.sources.specs import MEMBERS, MOVIES, PLANS, SUBSCRIPTION, VIEWING_HISTORY
 
 CURATED_TABLES = ("plans", "movies", "members", "subscription", "viewing_history")
 
 
 def load_plans(raw: DataFrame) -> LoadResult:
     """Trim the price list and require a unique, non-NULL plan_id."""
-    staged = stage(raw, PLANS)
-    staged = flag_duplicate_keys(staged, "plan_id__clean", F.col("plan_id__clean"))
-    return finish("plans", staged, PLANS)
+    base = stage(raw, PLANS)
+    staged = flag_duplicate_keys(base, "plan_id__clean", F.col("plan_id__clean"))
+    return finish("plans", base, staged, PLANS)
 
 
 def load_movies(raw: DataFrame) -> LoadResult:
     """Trim, parse release dates (yyyyMMdd or yyyy-MM-dd), check widths and the key."""
-    staged = stage(raw, MOVIES)
-    staged = flag_duplicate_keys(staged, "movie_id__clean", F.col("movie_id"))
-    return finish("movies", staged, MOVIES)
+    base = stage(raw, MOVIES)
+    staged = flag_duplicate_keys(base, "movie_id__clean", F.col("movie_id"))
+    return finish("movies", base, staged, MOVIES)
 
 
 def load_members(raw: DataFrame) -> LoadResult:
     """Trim, parse age and join date, check widths and keep one row per member."""
-    staged = stage(raw, MEMBERS)
-    staged = flag_duplicate_keys(staged, "member_id__clean", F.col("member_id"))
-    return finish("members", staged, MEMBERS)
+    base = stage(raw, MEMBERS)
+    staged = flag_duplicate_keys(base, "member_id__clean", F.col("member_id"))
+    return finish("members", base, staged, MEMBERS)
 
 
 def load_subscription(raw: DataFrame, members: DataFrame, plans: DataFrame) -> LoadResult:
     """Trim, parse the month, check the key, the member and the plan."""
-    staged = stage(raw, SUBSCRIPTION)
-    staged = flag_duplicate_keys(staged, "subscription_id__clean", F.col("subscription_id"))
+    base = stage(raw, SUBSCRIPTION)
+    staged = flag_duplicate_keys(base, "subscription_id__clean", F.col("subscription_id"))
     staged = flag_missing_reference(
         staged, "member_id__clean", members.select("member_id"), "unknown_member", F.col("member_id")
     )
@@ -65,13 +65,13 @@ def load_subscription(raw: DataFrame, members: DataFrame, plans: DataFrame) -> L
     staged = flag_missing_reference(
         staged, "plan_id__clean", F.broadcast(plans.select("plan_id")), "unknown_plan", F.col("plan_id")
     )
-    return finish("subscription", staged, SUBSCRIPTION)
+    return finish("subscription", base, staged, SUBSCRIPTION)
 
 
 def load_viewing_history(raw: DataFrame, members: DataFrame, movies: DataFrame) -> LoadResult:
     """Trim, parse dates, drop re-deliveries, check the member and purge orphan views."""
-    staged = stage(raw, VIEWING_HISTORY)
-    staged = flag_duplicate_keys(staged, "view_id__clean", F.col("view_id"))
+    base = stage(raw, VIEWING_HISTORY)
+    staged = flag_duplicate_keys(base, "view_id__clean", F.col("view_id"))
     staged = flag_missing_reference(
         staged, "member_id__clean", members.select("member_id"), "unknown_member", F.col("member_id")
     )
@@ -83,27 +83,40 @@ def load_viewing_history(raw: DataFrame, members: DataFrame, movies: DataFrame)
         F.col("movie_id"),
         null_fails=True,
     )
-    return finish("viewing_history", staged, VIEWING_HISTORY)
+    return finish("viewing_history", base, staged, VIEWING_HISTORY)
 
 
 class Warehouse:
-    """Curated tables, built lazily from raw inputs or read from a stored load.
-
-    Attribute access (``wh.members``) returns a DataFrame; nothing runs until
-    an action.  ``results`` exposes the per-table LoadResult when built from
-    raw inputs.
+    """Curated tables, built from raw inputs or read from a stored load.
+
+    Attribute access (``wh.members``) returns a DataFrame.  Built from raw
+    inputs, tables are lazy plans by default.  With ``materialize=True`` each
+    curated table is computed once, on first use, and written as Parquet below
+    the session's checkpoint directory; later uses read it back.  That cuts
+    lineage, keeps a table used several times in one query from being
+    recomputed, and lets later scans prune columns.  ``results`` exposes the
+    per-table LoadResult (curated rows, quarantine and report).
     """
 
-    def __init__(self, raw: dict[str, DataFrame] | None = None, curated: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        raw: dict[str, DataFrame] | None = None,
+        curated: dict[str, DataFrame] | None = None,
+        materialize: bool = False,
+    ):
         if raw is None and curated is None:
             raise ValueError("give raw inputs or curated tables")
         self._raw = raw
         self._curated = curated
+        self._materialize = materialize
+        self._results: dict[str, LoadResult] = {}
+        self._stored: dict[str, DataFrame] = {}
+        self._store_dir: str | None = None
 
     @classmethod
-    def from_source(cls, spark: SparkSession, source_dir: str) -> Warehouse:
+    def from_source(cls, spark: SparkSession, source_dir: str, materialize: bool = False) -> Warehouse:
         """Curate the raw tables found in ``source_dir`` (``<name>.parquet``)."""
-        return cls(raw=read_raw_tables(spark, source_dir))
+        return cls(raw=read_raw_tables(spark, source_dir), materialize=materialize)
 
     @classmethod
     def from_curated(cls, spark: SparkSession, warehouse_dir: str) -> Warehouse:
@@ -112,22 +125,49 @@ class Warehouse:
             curated={t: spark.read.parquet(os.path.join(warehouse_dir, t)) for t in CURATED_TABLES}
         )
 
-    @cached_property
-    def results(self) -> dict[str, LoadResult]:
+    def result(self, name: str) -> LoadResult:
+        """Load outcome of one table; references resolve through :meth:`table`."""
         if self._raw is None:
             raise ValueError("load results exist only for a warehouse built from raw inputs")
-        raw = self._raw
-        plans = load_plans(raw["plans"])
-        movies = load_movies(raw["movies"])
-        members = load_members(raw["members"])
-        subscription = load_subscription(raw["subscription"], members.table, plans.table)
-        views = load_viewing_history(raw["viewing_history"], members.table, movies.table)
-        return {r.name: r for r in (plans, movies, members, subscription, views)}
+        if name not in self._results:
+            raw = self._raw
+            if name == "plans":
+                r = load_plans(raw["plans"])
+            elif name == "movies":
+                r = load_movies(raw["movies"])
+            elif name == "members":
+                r = load_members(raw["members"])
+            elif name == "subscription":
+                r = load_subscription(raw["subscription"], self.table("members"), self.table("plans"))
+            elif name == "viewing_history":
+                r = load_viewing_history(raw["viewing_history"], self.table("members"), self.table("movies"))
+            else:
+                raise KeyError(name)
+            self._results[name] = r
+        return self._results[name]
+
+    @property
+    def results(self) -> dict[str, LoadResult]:
+        return {t: self.result(t) for t in CURATED_TABLES}
 
     def table(self, name: str) -> DataFrame:
         if self._curated is not None:
             return self._curated[name]
-        return self.results[name].table
+        if not self._materialize:
+            return self.result(name).table
+        if name not in self._stored:
+            spark = self._raw[name].sparkSession
+            if self._store_dir is None:
+                self._store_dir = os.path.join(checkpoint_dir(spark), "curated-" + uuid.uuid4().hex)
+            path = os.path.join(self._store_dir, name)
+            result = self.result(name)
+            result.base.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                result.table.write.mode("overwrite").parquet(path)
+            finally:
+                result.base.unpersist()
+            self._stored[name] = spark.read.parquet(path)
+        return self._stored[name]
 
     @property
     def plans(self) -> DataFrame:
@@ -151,7 +191,7 @@ class Warehouse:
 
     def quarantine(self) -> DataFrame:
         """All quarantined rows of the five tables (one row per distinct raw row)."""
-        parts = [self.results[t].quarantine for t in CURATED_TABLES]
+        parts = [self.result(t).quarantine for t in CURATED_TABLES]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -159,7 +199,7 @@ class Warehouse:
 
     def report(self) -> DataFrame:
         """Input rows per table and outcome (loaded or a quarantine reason)."""
-        parts = [self.results[t].report for t in CURATED_TABLES]
+        parts = [self.result(t).report for t in CURATED_TABLES]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -188,6 +228,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
     report_rows: list[tuple[str, str, int]] = []
 
     def store(result: LoadResult) -> DataFrame:
+        result.base.persist(StorageLevel.MEMORY_AND_DISK)
         staged = result.staged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             result.table.write.mode("overwrite").parquet(path(result.name))
@@ -201,6 +242,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
             report_rows.extend((r["table_name"], r["outcome"], r["rows"]) for r in result.report.collect())
         finally:
             staged.unpersist()
+            result.base.unpersist()
         return spark.read.parquet(path(result.name))
 
     plans = store(load_plans(raw["plans"]))
