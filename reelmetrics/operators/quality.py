@@ -56,7 +56,7 @@ def _as_text(c: Column) -> Column:
     return c.cast("string")
 
 
-def stage(raw: DataFrame, spec: TableSpec) -> DataFrame:
+def stage(raw: DataFrame, spec: TableSpec, carry: tuple[str, ...] = ()) -> DataFrame:
     """Collapse exact repeats, clean every column and apply the row-level checks.
 
     Output: the raw columns, ``c__clean`` for every column, ``_copies`` (input
@@ -64,18 +64,21 @@ def stage(raw: DataFrame, spec: TableSpec) -> DataFrame:
     or NULL) and ``_value`` (the offending raw value as text).
 
     The work is layered so each expression is evaluated once per row: text is
-    trimmed once, parsed once, and the checks read those columns.
+    trimmed once, parsed once, and the checks read those columns.  ``carry``
+    names extra columns (a batch id) kept with each row; rows collapse only
+    within equal ``carry`` values.
     """
     cols = list(spec.columns)
-    raw = raw.select(*cols)
+    extra = list(carry)
+    raw = raw.select(*cols, *extra)
     # Exact repeats count once: collapse them first.  Partial aggregation runs
     # map-side, so a heavily repeated row never crowds one reducer.
-    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+    distinct_rows = raw.groupBy(*cols, *extra).agg(F.count(F.lit(1)).alias(COPIES))
 
     types = {f.name: f.dataType for f in raw.schema.fields}
     text_cols = [n for n in cols if isinstance(types[n], T.StringType)]
     trimmed = distinct_rows.select(
-        *cols, F.col(COPIES), *[blank_to_null(n).alias(f"{n}__trim") for n in text_cols]
+        *cols, *extra, F.col(COPIES), *[blank_to_null(n).alias(f"{n}__trim") for n in text_cols]
     )
 
     clean: list[Column] = []
@@ -94,7 +97,7 @@ def stage(raw: DataFrame, spec: TableSpec) -> DataFrame:
         clean.append(value.alias(f"{name}__clean"))
         if name in spec.widths:
             checks["too_long"].append((name, F.coalesce(octet_length_over(t, spec.widths[name]), F.lit(False))))
-    parsed = trimmed.select(*cols, F.col(COPIES), *[F.col(f"{n}__trim") for n in text_cols], *clean)
+    parsed = trimmed.select(*cols, *extra, F.col(COPIES), *[F.col(f"{n}__trim") for n in text_cols], *clean)
     for name in cols:
         t = F.col(f"{name}__trim") if name in text_cols else None
         if name in spec.numbers:
@@ -112,6 +115,7 @@ def stage(raw: DataFrame, spec: TableSpec) -> DataFrame:
         value = F.lit(None).cast("string")
     return parsed.select(
         *cols,
+        *extra,
         *[F.col(f"{n}__clean") for n in cols],
         F.col(COPIES),
         reason.alias(REASON),

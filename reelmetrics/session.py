@@ -2,7 +2,7 @@
 
 Jobs that write (the load, published results, CSV exports, streaming sinks)
 put their output below one root directory.  The root comes from the session:
-``reelmetrics.output.dir`` when set, otherwise ``spark.sql.warehouse.dir``,
+``spark.reelmetrics.output.dir`` when set, otherwise ``spark.sql.warehouse.dir``,
 the location a cluster shares for tables.  Lineage is cut with reliable
 checkpoints in the session's checkpoint directory.
 """
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "reelmetrics.output.dir"
+OUTPUT_DIR_KEY = "spark.reelmetrics.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "reelmetrics", **conf: str) -> SparkSession:

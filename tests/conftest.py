@@ -30,7 +30,7 @@ def spark(scratch: str) -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("reelmetrics.output.dir", os.path.join(scratch, "output"))
+        .config("spark.reelmetrics.output.dir", os.path.join(scratch, "output"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
