@@ -363,3 +363,48 @@ def views_per_member_quantiles_job(spark: SparkSession, source_dir: str) -> Data
 
 def heavy_hitter_titles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.heavy_hitter_titles(_wh(spark, source_dir).viewing_history)
+
+
+# Graph --------------------------------------------------------------------
+
+
+def title_co_viewing_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of titles in the co-viewing graph (weights: members who watched both)."""
+    from reelmetrics.operators.graph import co_viewing_pagerank
+
+    return co_viewing_pagerank(_wh(spark, source_dir).viewing_history.select("member_id", "movie_id"))
+
+
+# Models -------------------------------------------------------------------
+
+
+def upgrade_propensity_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each free sign-up pays in the month after joining."""
+    from reelmetrics.plans import models
+
+    wh = _wh(spark, source_dir)
+    return models.upgrade_propensity(wh.members, wh.subscription, wh.viewing_history, wh.movies)
+
+
+def paid_churn_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that a paying member returns to the free plan next month."""
+    from reelmetrics.plans import models
+
+    wh = _wh(spark, source_dir)
+    return models.paid_churn(wh.members, wh.subscription, wh.plans, wh.viewing_history)
+
+
+def member_engagement_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Behaviour segments of members (k-means on viewing and tenure features)."""
+    from reelmetrics.plans import models
+
+    wh = _wh(spark, source_dir)
+    return models.engagement_clusters(wh.members, wh.subscription, wh.plans, wh.viewing_history)
+
+
+def title_recommendations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top unseen titles per member from implicit-feedback ALS."""
+    from reelmetrics.plans import models
+
+    wh = _wh(spark, source_dir)
+    return models.title_recommendations(wh.viewing_history, wh.movies)
