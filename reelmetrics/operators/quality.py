@@ -56,6 +56,17 @@ def _as_text(c: Column) -> Column:
     return c.cast("string")
 
 
+def _from_text(t: Column, spark_type: str) -> Column:
+    """Convert trimmed text to a typed value; NULL when the text does not fit the type."""
+    if spark_type in ("bigint", "int"):
+        return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast(spark_type))
+    if spark_type.startswith("decimal"):
+        return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), t.try_cast(spark_type))
+    if spark_type == "timestamp":
+        return t.try_cast("timestamp")
+    return t.try_cast(spark_type)
+
+
 def stage(raw: DataFrame, spec: TableSpec, carry: tuple[str, ...] = ()) -> DataFrame:
     """Collapse exact repeats, clean every column and apply the row-level checks.
 
@@ -88,7 +99,9 @@ def stage(raw: DataFrame, spec: TableSpec, carry: tuple[str, ...] = ()) -> DataF
             clean.append(F.col(name).alias(f"{name}__clean"))
             continue
         t = F.col(f"{name}__trim")
-        if name in spec.numbers:
+        if name in spec.typed:
+            value = _from_text(t, spec.typed[name])
+        elif name in spec.numbers:
             value = F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
         elif name in spec.dates:
             value = _PARSERS[spec.dates[name]](t)
@@ -100,9 +113,9 @@ def stage(raw: DataFrame, spec: TableSpec, carry: tuple[str, ...] = ()) -> DataF
     parsed = trimmed.select(*cols, *extra, F.col(COPIES), *[F.col(f"{n}__trim") for n in text_cols], *clean)
     for name in cols:
         t = F.col(f"{name}__trim") if name in text_cols else None
-        if name in spec.numbers:
+        if name in spec.numbers or (t is not None and spec.typed.get(name, "timestamp") != "timestamp"):
             checks["bad_number"].append((name, t.isNotNull() & F.col(f"{name}__clean").isNull()))
-        elif name in spec.dates:
+        elif name in spec.dates or (t is not None and name in spec.typed):
             checks["bad_date"].append((name, t.isNotNull() & F.col(f"{name}__clean").isNull()))
 
     # The first failing check in reason order, then column order, names the reason.

@@ -114,9 +114,11 @@ class Warehouse:
         self._store_dir: str | None = None
 
     @classmethod
-    def from_source(cls, spark: SparkSession, source_dir: str, materialize: bool = False) -> Warehouse:
-        """Curate the raw tables found in ``source_dir`` (``<name>.parquet``)."""
-        return cls(raw=read_raw_tables(spark, source_dir), materialize=materialize)
+    def from_source(
+        cls, spark: SparkSession, source_dir: str, materialize: bool = False, fmt: str = "parquet"
+    ) -> Warehouse:
+        """Curate the raw tables found in ``source_dir`` (``<name>.parquet``, or ``<name>.csv``)."""
+        return cls(raw=read_raw_tables(spark, source_dir, fmt), materialize=materialize)
 
     @classmethod
     def from_curated(cls, spark: SparkSession, warehouse_dir: str) -> Warehouse:
@@ -206,7 +208,7 @@ class Warehouse:
         return out
 
 
-def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, fmt: str = "parquet") -> DataFrame:
     """Load all five tables in dependency order and store them under ``warehouse_dir``.
 
     Writes ``<warehouse_dir>/<table>`` for each curated table,
@@ -220,7 +222,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
     input.  Tables that later loads refer to (plans, members, movies) are read
     back from storage, which also cuts their lineage.
     """
-    raw = read_raw_tables(spark, source_dir)
+    raw = read_raw_tables(spark, source_dir, fmt)
 
     def path(name: str) -> str:
         return os.path.join(warehouse_dir, name)

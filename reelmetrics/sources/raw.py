@@ -19,9 +19,18 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The five warehouse inputs, keyed by table name."""
-    return {
-        name: read_raw(spark, source_dir, name)
-        for name in ("plans", "movies", "members", "subscription", "viewing_history")
-    }
+WAREHOUSE_INPUTS = ("plans", "movies", "members", "subscription", "viewing_history")
+
+
+def read_raw_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The five warehouse inputs, keyed by table name.
+
+    ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (headered
+    ``<name>.csv`` files or folders, fields bound by position).
+    """
+    if fmt == "csv":
+        from reelmetrics.sources.csv import read_raw_csv
+        from reelmetrics.sources.specs import SPECS
+
+        return {n: read_raw_csv(spark, os.path.join(source_dir, f"{n}.csv"), SPECS[n]) for n in WAREHOUSE_INPUTS}
+    return {name: read_raw(spark, source_dir, name) for name in WAREHOUSE_INPUTS}

@@ -25,6 +25,9 @@ class TableSpec:
     trim_key: bool = False
     # Column order of the curated table, when it differs from the raw order.
     curated_order: tuple[str, ...] = ()
+    # Non-text columns and their Spark types.  Typed sources (Parquet) deliver
+    # them typed; text sources (CSV) deliver text that staging must convert.
+    typed: dict[str, str] = field(default_factory=dict)
 
     @property
     def curated_columns(self) -> tuple[str, ...]:
@@ -36,6 +39,7 @@ PLANS = TableSpec(
     key="plan_id",
     columns=("plan_id", "plan_type", "price", "max_resolution", "max_concurrent", "downloadable"),
     trim_key=True,
+    typed={"price": "decimal(12,2)", "max_concurrent": "int"},
 )
 
 MOVIES = TableSpec(
@@ -44,6 +48,7 @@ MOVIES = TableSpec(
     columns=("movie_id", "title", "genre", "open_dt", "showtime", "is_not_free"),
     widths={"title": 400, "genre": 200, "open_dt": 50, "is_not_free": 10},
     dates={"open_dt": "day_either"},
+    typed={"movie_id": "bigint", "showtime": "int"},
 )
 
 MEMBERS = TableSpec(
@@ -53,6 +58,7 @@ MEMBERS = TableSpec(
     widths={"name": 100, "email": 200, "current_plan": 20},
     numbers=("age",),
     dates={"join_date": "day"},
+    typed={"member_id": "bigint"},
 )
 
 SUBSCRIPTION = TableSpec(
@@ -62,6 +68,7 @@ SUBSCRIPTION = TableSpec(
     widths={"plan_id": 20, "is_new": 20},
     dates={"period": "month"},
     curated_order=("subscription_id", "member_id", "plan_id", "period", "is_new"),
+    typed={"subscription_id": "bigint", "member_id": "bigint"},
 )
 
 VIEWING_HISTORY = TableSpec(
@@ -78,6 +85,7 @@ VIEWING_HISTORY = TableSpec(
     ),
     widths={"watch_status": 50, "main_device_type": 50},
     dates={"watch_date": "day"},
+    typed={"view_id": "bigint", "member_id": "bigint", "movie_id": "bigint", "logged_at": "timestamp"},
 )
 
 SPECS: dict[str, TableSpec] = {
