@@ -291,6 +291,19 @@ def prerelease_views(views: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def drop_prerelease_views(views: DataFrame, movies: DataFrame) -> DataFrame:
+    """Views without a dated release before them: release-day views stay.
+
+    A view is kept unless both dates are known and it precedes the release.
+    The release dates are looked up with an outer join on movie_id, which
+    Spark broadcasts when the catalogue is small enough.
+    """
+    released = movies.select(F.col("movie_id").alias("_mid"), F.col("open_dt").alias("_open"))
+    joined = views.join(released, views["movie_id"] == released["_mid"], "left")
+    early = F.coalesce(F.col("watch_date") < F.col("_open"), F.lit(False))
+    return joined.filter(~early).select(*views.columns)
+
+
 # Delay bands in days from the watch day to the arrival day.
 DELAY_BANDS = (("negative", None, -1), ("0", 0, 0), ("1", 1, 1), ("2-7", 2, 7), ("8-30", 8, 30), ("over 30", 31, None))
 

@@ -107,3 +107,14 @@ def test_quarantine_values(spark):
     assert q[("members", "duplicate_key", "15")] == 1
     assert q[("viewing_history", "orphan_movie", None)] == 1
     assert q[("subscription", "unknown_plan", "X")] == 1
+
+
+def test_drop_prerelease_views_keeps_release_day(spark):
+    from reelmetrics.plans.viewing import drop_prerelease_views
+
+    movies = spark.createDataFrame(
+        [(1, dt.date(2024, 5, 10)), (2, None)], "movie_id long, open_dt date")
+    views = spark.createDataFrame(
+        [(1, 1, dt.date(2024, 5, 9)), (2, 1, dt.date(2024, 5, 10)), (3, 2, dt.date(2020, 1, 1)),
+         (4, 1, None), (5, 3, dt.date(2024, 1, 1))], "view_id long, movie_id long, watch_date date")
+    assert sorted(r[0] for r in drop_prerelease_views(views, movies).collect()) == [2, 3, 4, 5]
