@@ -2,7 +2,7 @@
 
     python -m reelmetrics list
     python -m reelmetrics run next_month_conversion --source /data/raw [--show 20] [--out /data/out/conv]
-    python -m reelmetrics load --source /data/raw --warehouse /data/curated
+    python -m reelmetrics load --source /data/raw --warehouse /data/curated [--format csv]
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     load = sub.add_parser("load", help="load the warehouse: curated tables, quarantine, report")
     load.add_argument("--source", required=True)
     load.add_argument("--warehouse", required=True)
+    load.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the raw tables")
     for p in (run, load):
         p.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
@@ -41,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "load":
         from reelmetrics.plans.warehouse import load_warehouse
 
-        load_warehouse(spark, args.source, args.warehouse).orderBy("table_name", "outcome").show(100, False)
+        load_warehouse(spark, args.source, args.warehouse, args.format).orderBy("table_name", "outcome").show(100, False)
         return 0
     df = getattr(jobs, f"{args.name}_job")(spark, args.source)
     if args.out:
