@@ -139,7 +139,7 @@ def upgrade_viewing_shift(
 ) -> DataFrame:
     """Viewing before the first upgrade against the first paid month, one row.
 
-    As written (default): the first-month figure is a + r, so recent views are
+    By default the first-month figure is a + r, so recent views are
     counted twice; pct_increase is before / after; pct_recent_view averages
     r / (a + r).  ``corrected=True`` uses a for the first month, reports growth
     100 (avg a - avg b) / avg b and averages r / a.  Percentages are text.

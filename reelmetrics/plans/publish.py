@@ -13,7 +13,7 @@ from reelmetrics.sources.csv import read_csv, write_csv
 
 
 def analyses(wh: Warehouse) -> dict[str, DataFrame]:
-    """The seven analyses, as written, over curated tables."""
+    """The seven analyses, with their default formulas, over curated tables."""
     return {
         "next_month_conversion": conversion.next_month_conversion(wh.members, wh.subscription),
         "time_to_upgrade": conversion.time_to_upgrade(wh.members, wh.subscription),

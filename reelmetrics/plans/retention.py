@@ -32,7 +32,7 @@ def paid_streaks(subscription: DataFrame) -> DataFrame:
 def streak_retention(subscription: DataFrame, min_months: int = 3, first_run_only: bool = False) -> DataFrame:
     """Share of paying members whose run reaches ``min_months``, as percent text.
 
-    As written (default) a member counts when their longest run reaches the
+    By default a member counts when their longest run reaches the
     threshold.  ``first_run_only=True`` tests only the run starting with the
     member's earliest paid month.
     """

@@ -54,7 +54,7 @@ def value_by_plan(
 ) -> DataFrame:
     """Per plan_type: plan_value = fees + weight x views, rounded to a whole number.
 
-    As written (default) each subscription row pairs with every view of its
+    By default each subscription row pairs with every view of its
     member: fees count once per view and views once per month, and members
     without views add nothing.  ``corrected=True`` counts each fee once and
     credits each view to the plan its member held in the view's month.
@@ -97,7 +97,7 @@ def value_by_age_group(
 ) -> DataFrame:
     """Per age decade (``20대``): age_value, age_per_value and a rank by value.
 
-    As written (default) value and its divisor come from the row-by-view
+    By default value and its divisor come from the row-by-view
     pairing; ``corrected=True`` counts each fee and each view once, keeps
     members without views, and divides by distinct subscribed members.  The
     rank and the per-unit value use the unrounded value.
