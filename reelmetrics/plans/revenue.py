@@ -1,7 +1,7 @@
 """Revenue: value by plan and by age decade, monthly recurring revenue and
 lifetime fees.
 
-Value is fee plus a tenth per view.  The as-written measures pair every
+Value is fee plus a tenth per view.  The default measures pair every
 subscription row of a member with every view of that member; that pairing is
 never materialised.  Views are counted per member first and the count is
 joined to subscription rows, which gives the same sums with a join at
