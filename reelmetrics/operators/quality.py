@@ -68,27 +68,32 @@ def _from_text(t: Column, spark_type: str) -> Column:
 
 
 def stage(raw: DataFrame, spec: TableSpec, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Collapse exact repeats, clean every column and apply the row-level checks.
+    """Collapse exact repeats, then apply :func:`check_rows` (see there for the output)."""
+    cols = list(spec.columns)
+    extra = list(carry)
+    # Exact repeats count once: collapse them first.  Partial aggregation runs
+    # map-side, so a heavily repeated row never crowds one reducer.
+    distinct_rows = raw.select(*cols, *extra).groupBy(*cols, *extra).agg(F.count(F.lit(1)).alias(COPIES))
+    return check_rows(distinct_rows, spec, carry)
+
+
+def check_rows(rows: DataFrame, spec: TableSpec, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Clean every column and apply the row-level checks.
 
+    ``rows`` holds the raw columns, any ``carry`` columns and ``_copies``.
     Output: the raw columns, ``c__clean`` for every column, ``_copies`` (input
     rows collapsed into this one), ``_reason`` (bad_number, bad_date, too_long
     or NULL) and ``_value`` (the offending raw value as text).
 
     The work is layered so each expression is evaluated once per row: text is
     trimmed once, parsed once, and the checks read those columns.  ``carry``
-    names extra columns (a batch id) kept with each row; rows collapse only
-    within equal ``carry`` values.
+    names extra columns (a batch id) kept with each row.
     """
     cols = list(spec.columns)
     extra = list(carry)
-    raw = raw.select(*cols, *extra)
-    # Exact repeats count once: collapse them first.  Partial aggregation runs
-    # map-side, so a heavily repeated row never crowds one reducer.
-    distinct_rows = raw.groupBy(*cols, *extra).agg(F.count(F.lit(1)).alias(COPIES))
-
-    types = {f.name: f.dataType for f in raw.schema.fields}
+    types = {f.name: f.dataType for f in rows.schema.fields}
     text_cols = [n for n in cols if isinstance(types[n], T.StringType)]
-    trimmed = distinct_rows.select(
+    trimmed = rows.select(
         *cols, *extra, F.col(COPIES), *[blank_to_null(n).alias(f"{n}__trim") for n in text_cols]
     )
 
@@ -136,6 +141,31 @@ def stage(raw: DataFrame, spec: TableSpec, carry: tuple[str, ...] = ()) -> DataF
     )
 
 
+def unique_key_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows that pass the row checks and are the only variant of their key.
+
+    One aggregation by key does both jobs: ``min`` and ``max`` of the raw row
+    agree exactly when every surviving row of the key is an exact repeat of
+    one row, and ``min`` of (raw row, clean row) then yields that row.  Both
+    aggregates combine map-side, so a key carrying a large share of the rows
+    (or of the NULL keys) never gathers in one task.  The result is what the
+    curated table keeps before reference checks; :func:`flag_duplicate_keys`
+    produces the same split with every rejected row kept for the quarantine.
+    """
+    cols = list(spec.columns)
+    checked = check_rows(raw.select(*cols).withColumn(COPIES, F.lit(1).cast("long")), spec)
+    alive = checked.filter(F.col(REASON).isNull())
+    raw_row = F.struct(*[F.col(c) for c in cols])
+    clean_row = F.struct(*[F.col(f"{c}__clean").alias(c) for c in cols])
+    key = f"{spec.key}__clean"
+    per_key = alive.groupBy(key).agg(
+        F.min(F.struct(raw_row.alias("r"), clean_row.alias("c"))).alias("_lo"),
+        F.max(raw_row).alias("_hi"),
+    )
+    single = per_key.filter(F.col(key).isNotNull() & F.col("_lo.r").eqNullSafe(F.col("_hi")))
+    return single.select(*[F.col(f"_lo.c.{c}").alias(f"{c}__clean") for c in cols])
+
+
 def flag_duplicate_keys(staged: DataFrame, key_clean: str, key_value: Column) -> DataFrame:
     """Send every row of a NULL key, or of a key still on several distinct rows, to duplicate_key.
 
@@ -193,6 +223,23 @@ def flag_missing_reference(
     )
 
 
+def keep_referenced(rows: DataFrame, fk_clean: str, parent_keys: DataFrame, null_passes: bool = True) -> DataFrame:
+    """Rows whose reference finds a parent key (a NULL reference passes when ``null_passes``)."""
+    parent = parent_keys.select(F.col(parent_keys.columns[0]).alias("_parent_key")).withColumn(
+        "_found", F.lit(True)
+    )
+    joined = rows.join(parent, rows[fk_clean] == parent["_parent_key"], "left")
+    ok = F.col("_found").isNotNull()
+    if null_passes:
+        ok = ok | F.col(fk_clean).isNull()
+    return joined.filter(ok).select(*rows.columns)
+
+
+def curated_table(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Clean columns of checked rows under their curated names and order."""
+    return rows.select(*[F.col(f"{c}__clean").alias(c) for c in spec.curated_columns])
+
+
 def finish(name: str, base: DataFrame, staged: DataFrame, spec: TableSpec) -> LoadResult:
     """Split staged rows into the curated table, the quarantine and the load report."""
     cols = list(spec.columns)

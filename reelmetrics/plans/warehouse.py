@@ -12,6 +12,7 @@ writes the curated tables, the quarantine and the report as Parquet.
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import uuid
 
@@ -21,10 +22,13 @@ from pyspark.sql import functions as F
 
 from reelmetrics.operators.quality import (
     LoadResult,
+    curated_table,
     finish,
     flag_duplicate_keys,
     flag_missing_reference,
+    keep_referenced,
     stage,
+    unique_key_rows,
 )
 from reelmetrics.session import checkpoint_dir
 from reelmetrics.sources.raw import read_raw_tables
@@ -34,24 +38,33 @@ CURATED_TABLES = ("plans", "movies", "members", "subscription", "viewing_history
 
 
 def load_plans(raw: DataFrame) -> LoadResult:
-    """Trim the price list and require a unique, non-NULL plan_id."""
+    """Trim the price list and require a unique, non-NULL plan_id.
+
+    Every loader returns two views of the same rules: ``table`` comes from one
+    aggregation by key (:func:`unique_key_rows`) plus reference lookups, and
+    ``quarantine``/``report`` from the staged rows that keep every rejected
+    row with its reason.
+    """
     base = stage(raw, PLANS)
     staged = flag_duplicate_keys(base, "plan_id__clean", F.col("plan_id__clean"))
-    return finish("plans", base, staged, PLANS)
+    result = finish("plans", base, staged, PLANS)
+    return dataclasses.replace(result, table=curated_table(unique_key_rows(raw, PLANS), PLANS))
 
 
 def load_movies(raw: DataFrame) -> LoadResult:
     """Trim, parse release dates (yyyyMMdd or yyyy-MM-dd), check widths and the key."""
     base = stage(raw, MOVIES)
     staged = flag_duplicate_keys(base, "movie_id__clean", F.col("movie_id"))
-    return finish("movies", base, staged, MOVIES)
+    result = finish("movies", base, staged, MOVIES)
+    return dataclasses.replace(result, table=curated_table(unique_key_rows(raw, MOVIES), MOVIES))
 
 
 def load_members(raw: DataFrame) -> LoadResult:
     """Trim, parse age and join date, check widths and keep one row per member."""
     base = stage(raw, MEMBERS)
     staged = flag_duplicate_keys(base, "member_id__clean", F.col("member_id"))
-    return finish("members", base, staged, MEMBERS)
+    result = finish("members", base, staged, MEMBERS)
+    return dataclasses.replace(result, table=curated_table(unique_key_rows(raw, MEMBERS), MEMBERS))
 
 
 def load_subscription(raw: DataFrame, members: DataFrame, plans: DataFrame) -> LoadResult:
@@ -65,7 +78,11 @@ def load_subscription(raw: DataFrame, members: DataFrame, plans: DataFrame) -> L
     staged = flag_missing_reference(
         staged, "plan_id__clean", F.broadcast(plans.select("plan_id")), "unknown_plan", F.col("plan_id")
     )
-    return finish("subscription", base, staged, SUBSCRIPTION)
+    result = finish("subscription", base, staged, SUBSCRIPTION)
+    rows = unique_key_rows(raw, SUBSCRIPTION)
+    rows = keep_referenced(rows, "member_id__clean", members.select("member_id"))
+    rows = keep_referenced(rows, "plan_id__clean", F.broadcast(plans.select("plan_id")))
+    return dataclasses.replace(result, table=curated_table(rows, SUBSCRIPTION))
 
 
 def load_viewing_history(raw: DataFrame, members: DataFrame, movies: DataFrame) -> LoadResult:
@@ -83,7 +100,11 @@ def load_viewing_history(raw: DataFrame, members: DataFrame, movies: DataFrame)
         F.col("movie_id"),
         null_fails=True,
     )
-    return finish("viewing_history", base, staged, VIEWING_HISTORY)
+    result = finish("viewing_history", base, staged, VIEWING_HISTORY)
+    rows = unique_key_rows(raw, VIEWING_HISTORY)
+    rows = keep_referenced(rows, "member_id__clean", members.select("member_id"))
+    rows = keep_referenced(rows, "movie_id__clean", movies.select("movie_id"), null_passes=False)
+    return dataclasses.replace(result, table=curated_table(rows, VIEWING_HISTORY))
 
 
 class Warehouse:
