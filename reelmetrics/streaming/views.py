@@ -202,14 +202,31 @@ def start_daily_counts(
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         checked = check_view_events(batch, members, movies)
         _write_epoch(checked, log_dir, epoch_id)
-        touched = (
+        log = read_view_log(spark, log_dir)
+        # Days to recount: those of this epoch's events, and those of any
+        # earlier delivery of the same view_ids, whose outcome may change.
+        ids = (
             spark.read.parquet(os.path.join(log_dir, f"epoch={epoch_id}"))
+            .select("view_id__clean")
+            .filter(F.col("view_id__clean").isNotNull())
+            .distinct()
+        )
+        touched = (
+            log.join(ids, "view_id__clean", "left_semi")
             .select(F.col("watch_date__clean").alias("watch_date"))
             .filter(F.col("watch_date").isNotNull())
             .distinct()
         )
-        table, _ = resolve_view_log(read_view_log(spark, log_dir))
-        counts = daily_counts(table.join(touched, "watch_date", "left_semi"))
+        table, _ = resolve_view_log(log)
+        counted = daily_counts(table.join(touched, "watch_date", "left_semi"))
+        # A day left without views keeps a zero row so its partition is replaced too.
+        emptied = touched.join(counted.select("watch_date"), "watch_date", "left_anti").select(
+            "watch_date",
+            F.lit(None).cast("string").alias("device"),
+            F.lit(0).cast("long").alias("views"),
+            F.lit(0).cast("long").alias("viewers"),
+        )
+        counts = counted.unionByName(emptied)
         (
             counts.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -224,8 +241,10 @@ def start_daily_counts(
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The results table kept by :func:`start_daily_counts`."""
-    return spark.read.parquet(os.path.join(out_dir, "daily_counts")).select(
-        F.col("watch_date").cast("date").alias("watch_date"), "device", "views", "viewers"
+    return (
+        spark.read.parquet(os.path.join(out_dir, "daily_counts"))
+        .filter(F.col("views") > 0)
+        .select(F.col("watch_date").cast("date").alias("watch_date"), "device", "views", "viewers")
     )
 
 
