@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmetrics.llm import decontamination, jaccard_join, language_id, mixing, sharding
+from reelmetrics.llm import (
+    context_mixing, decontamination, jaccard_join, language_id, licenses, main_text, mixing, sharding, toxicity,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +57,29 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents joined by a Jaccard similarity of 0.9 or more on three-word windows."""
     return jaccard_join.grouped(table(spark, folder, "documents"), n=3, percent=90)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each label for every document, and whether it is toxic."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    labelled = documents.join(table(spark, folder, "labels"), "doc_id")
+    chain = toxicity.learn(labelled, ["quality", "toxic"])
+    found = documents.select("doc_id", toxicity.probabilities(F.col("text"), chain, spark).alias("found"))
+    return found.select("doc_id", F.col("found.quality").alias("quality_score"), F.col("found.toxic").alias("toxic_score"),
+                        (F.col("found.toxic") >= 0.5).alias("toxic"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in the documents."""
+    return licenses.license_notices(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.main_texts(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learned from nine tenths of them."""
+    documents = table(spark, folder, "documents").select("doc_id", "text", "lang", (_remainder(10) == 0).alias("held_out"))
+    return context_mixing.scores(documents)
