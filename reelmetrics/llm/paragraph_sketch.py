@@ -5,7 +5,8 @@ put into three cells, one in each third of the table; a cell holds how many
 digests it got, their XOR and the XOR of their checksums.  Cells of two versions
 are subtracted, so common paragraphs cancel out.  A cell that is left with a
 single digest gives it away; taking it out of its other cells frees the next
-ones.  If digests stay tangled, the tables are made again with more cells.
+ones.  Digests are dealt into small tables by their value, so the work grows with
+their number, and a table whose digests stay tangled is made again with more cells.
 
 Paragraphs are lines; a line of more than ``PIECE`` characters counts as several.
 """
@@ -19,6 +20,8 @@ PIECE = 120
 #: Cells in the fingerprint that is given out; comparisons make tables that fit the versions.
 FINGERPRINT_CELLS = 12
 ROUNDS = 12
+#: Digests of both versions in one table, on average.
+TABLE = 16
 
 
 def digests(text: Column) -> Column:
@@ -40,15 +43,11 @@ def _placed(found: Column, third: Column) -> Column:
     """Digests with their checksum and their cell in each third."""
     def place(x: Column) -> Column:
         return F.struct(x.alias("key"), _check(x).alias("sum"), *[
-            (F.pmod(F.xxhash64(x, third, F.lit(10 + k)), third) + k * third).alias(f"c{k}") for k in range(3)])
+            F.pmod(F.xxhash64(x, third, F.lit(10 + k)), third).alias(f"c{k}") for k in range(3)])
 
     return F.transform(found, place)
 
 
-def _in_cell(x: Column, cell: Column) -> Column:
-    return (x["c0"] == cell) | (x["c1"] == cell) | (x["c2"] == cell)
-
-
 def _xor(values: Column, field: str, start: Column) -> Column:
     return F.aggregate(values, start, lambda total, x: total.bitwiseXOR(x[field]))
 
@@ -56,12 +55,13 @@ def _xor(values: Column, field: str, start: Column) -> Column:
 def cells(found: Column, third: Column) -> Column:
     """The table of some digests: (n, key, sum) for each of 3 * ``third`` cells."""
     def fill(placed: Column) -> Column:
-        def cell(at: Column) -> Column:
-            return _let(F.filter(placed, lambda x: _in_cell(x, at)), lambda own: F.struct(
-                F.size(own).cast("long").alias("n"), _xor(own, "key", F.lit(0).cast("long")).alias("key"),
-                _xor(own, "sum", F.lit(0).cast("long")).alias("sum")))
+        def part(k: int) -> Column:
+            return F.transform(F.sequence(F.lit(0).cast("long"), third - 1), lambda at: _let(
+                F.filter(placed, lambda x: x[f"c{k}"] == at), lambda own: F.struct(
+                    F.size(own).cast("long").alias("n"), _xor(own, "key", F.lit(0).cast("long")).alias("key"),
+                    _xor(own, "sum", F.lit(0).cast("long")).alias("sum"))))
 
-        return F.transform(F.sequence(F.lit(0).cast("long"), 3 * third - 1), cell)
+        return F.concat(*map(part, range(3)))
 
     return _let(_placed(found, third), fill)
 
@@ -82,11 +82,12 @@ def _peeled(left: Column, third: Column) -> Column:
     def peel(at: Column, _: Column) -> Column:
         single = F.filter(at["cells"], lambda c: (F.abs(c["n"]) == 1) & (_check(c["key"]) == c["sum"]))
         keys = F.array_distinct(F.transform(single, lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n"))))
-        placed = F.transform(keys, lambda x: F.struct(x["n"].alias("n"), _placed(F.array(x["key"]), third)[0].alias("at")))
+        placed = F.transform(keys, lambda x: _let(_placed(F.array(x["key"]), third)[0], lambda at: F.struct(
+            x["n"].alias("n"), at.alias("at"), F.array(at["c0"], at["c1"], at["c2"]).alias("cells"))))
 
         def without(own: Column) -> Column:
             def cell(c: Column, k: Column) -> Column:
-                return _let(F.filter(own, lambda x: _in_cell(x["at"], k)), lambda out: F.when(F.size(out) == 0, c).otherwise(F.struct(
+                return _let(F.filter(own, lambda x: F.element_at(x["cells"], (k / third).cast("int") + 1) == k % third), lambda out: F.when(F.size(out) == 0, c).otherwise(F.struct(
                     F.aggregate(out, c["n"], lambda total, x: total - x["n"]).alias("n"),
                     F.aggregate(out, c["key"], lambda total, x: total.bitwiseXOR(x["at"]["key"])).alias("key"),
                     F.aggregate(out, c["sum"], lambda total, x: total.bitwiseXOR(x["at"]["sum"])).alias("sum"))))
@@ -102,20 +103,30 @@ def _peeled(left: Column, third: Column) -> Column:
     return _let(end, lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), s["found"]))
 
 
-def differing(a: Column, b: Column) -> Column:
-    """Digests that only one of two versions has, from their subtracted tables.
-
-    ``a`` and ``b`` are columns of digests.  The first tables have room for half
-    of all digests; after a failure they get twice as many cells, up to eight
-    times.  What may be left even then is compared digest by digest.
-    """
+def _differing_part(a: Column, b: Column) -> Column:
     def attempt(times: int) -> Column:
-        third = F.floor((F.size(a) + F.size(b)) * times / 4 + 3).cast("long")
+        third = F.floor((F.size(a) + F.size(b)) * times / 3 + 2).cast("long")
         return _let(third, lambda t: _peeled(F.zip_with(cells(a, t), cells(b, t), lambda x, y: F.struct(
             (x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"),
             x["sum"].bitwiseXOR(y["sum"]).alias("sum"))), t))
 
-    return F.coalesce(*[attempt(times) for times in (1, 2, 4, 8)], F.concat(F.array_except(a, b), F.array_except(b, a)))
+    return F.coalesce(*[attempt(times) for times in (1, 2, 4)], F.concat(F.array_except(a, b), F.array_except(b, a)))
+
+
+def differing(a: Column, b: Column) -> Column:
+    """Digests that only one of two versions has, from their subtracted tables.
+
+    ``a`` and ``b`` are columns of digests.  A table gets about ``TABLE`` of them
+    and as many cells.  After a failure it is made again with twice as many cells,
+    and again.  What may be left even then is compared digest by digest.
+    """
+    tables = F.floor((F.size(a) + F.size(b)) / TABLE + 1).cast("long")
+
+    def part(k: Column, of: Column) -> Column:
+        own = lambda found: F.filter(found, lambda x: F.pmod(x, of) == k)
+        return _let(F.struct(own(a).alias("a"), own(b).alias("b")), lambda x: _differing_part(x["a"], x["b"]))
+
+    return _let(tables, lambda of: F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), of - 1), lambda k: part(k, of))))
 
 
 def likeness(a: Column, b: Column) -> Column:
