@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmetrics.plans import catalog, conversion, integrity, retention, revenue, subscriptions, viewing
 from reelmetrics.plans import publish, sketches
-from reelmetrics.plans.warehouse import Warehouse, load_warehouse
+from reelmetrics.plans.warehouse import (
+    Warehouse, load_members, load_movies, load_plans, load_subscription, load_viewing_history, load_warehouse, store_load,
+)
 from reelmetrics.session import output_path
 from reelmetrics.sources.raw import read_raw, read_raw_tables
 
@@ -27,29 +29,36 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
 # Load ---------------------------------------------------------------------
 
 
+def _stored(spark: SparkSession, result) -> DataFrame:
+    """Store one table's load, with its quarantine and counts, and return the stored table."""
+    return store_load(spark, result, output_path(spark, "warehouse"))[0]
+
+
 def load_plans_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Curated plans: trimmed, unique non-NULL plan_id."""
-    return _wh(spark, source_dir).plans
+    """Load plans: trimmed, unique non-NULL plan_id."""
+    return _stored(spark, load_plans(read_raw_tables(spark, source_dir)["plans"]))
 
 
 def load_movies_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Curated movies: trimmed, dates parsed, widths and key checked."""
-    return _wh(spark, source_dir).movies
+    """Load movies: trimmed, dates parsed, widths and key checked."""
+    return _stored(spark, load_movies(read_raw_tables(spark, source_dir)["movies"]))
 
 
 def load_members_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Curated members: one row per member after the row and key checks."""
-    return _wh(spark, source_dir).members
+    """Load members: one row per member after the row and key checks."""
+    return _stored(spark, load_members(read_raw_tables(spark, source_dir)["members"]))
 
 
 def load_subscription_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Curated subscription rows with known members and plans."""
-    return _wh(spark, source_dir).subscription
+    """Load subscription rows with known members and plans."""
+    wh = _wh(spark, source_dir)
+    return _stored(spark, load_subscription(read_raw_tables(spark, source_dir)["subscription"], wh.members, wh.plans))
 
 
 def load_viewing_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Curated views: re-deliveries dropped, unknown members and orphan titles set aside."""
-    return _wh(spark, source_dir).viewing_history
+    """Load views: re-deliveries dropped, unknown members and orphan titles set aside."""
+    wh = _wh(spark, source_dir)
+    return _stored(spark, load_viewing_history(read_raw_tables(spark, source_dir)["viewing_history"], wh.members, wh.movies))
 
 
 def load_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,6 +126,12 @@ def prerelease_views_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return viewing.prerelease_views(wh.viewing_history, wh.movies)
 
 
+def released_views_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views on or after the title's release."""
+    wh = _wh(spark, source_dir)
+    return viewing.released_views(wh.viewing_history, wh.movies)
+
+
 # Conversion ---------------------------------------------------------------
 
 

@@ -1,36 +1,41 @@
 """Estimates: distinct viewers per title and per day, quantiles of views per
 member, and titles holding a large share of views.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-relative standard deviation; sketches merge map-side, so a hot title or day
+Distinct counts use HyperLogLog sketches with 2**14 registers, which are exact
+for a few members and within about 1% for many; sketches merge map-side, so a hot title or day
 never gathers its members in one task.  Quantiles use Spark's
 Greenwald-Khanna summary at rank error 1/10000.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RSD = 0.01
+SKETCH_BITS = 14
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10000
 HEAVY_SHARE = 0.01
 
 
-def approx_distinct_viewers_by_title(views: DataFrame, rsd: float = RSD) -> DataFrame:
+def _distinct(column: str, bits: int) -> Column:
+    """Estimated number of distinct values; 0 for a group without any."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, bits)), F.lit(0)).cast("double")
+
+
+def approx_distinct_viewers_by_title(views: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct viewers per title."""
     return views.groupBy("movie_id").agg(
-        F.approx_count_distinct("member_id", rsd).cast("double").alias("viewers_estimate")
+        _distinct("member_id", bits).alias("viewers_estimate")
     )
 
 
-def approx_daily_distinct_viewers(views: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_daily_distinct_viewers(views: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct viewers per day."""
     return (
         views.filter(F.col("watch_date").isNotNull())
         .groupBy("watch_date")
-        .agg(F.approx_count_distinct("member_id", rsd).cast("double").alias("viewers_estimate"))
+        .agg(_distinct("member_id", bits).alias("viewers_estimate"))
         .orderBy("watch_date")
     )
 

@@ -1,16 +1,16 @@
 -- uses curated tables
-WITH base AS (
-    SELECT m.age - m.age % 10 AS age_group, count(*) AS age_cnt, sum(p.price) AS fee, count(v.movie_id) AS view_cnt
-    FROM c_members m
-    JOIN c_subscription s ON m.member_id = s.member_id
-    JOIN c_plans p ON s.plan_id = p.plan_id
-    JOIN c_viewing_history v ON m.member_id = v.member_id
-    GROUP BY 1
+WITH watched AS (SELECT member_id, count(*) AS views FROM c_viewing_history GROUP BY member_id),
+billed AS (
+    SELECT member_id, count(*) AS months, sum(price) AS fees
+    FROM c_subscription INNER JOIN c_plans USING (plan_id) GROUP BY member_id
 ),
-val AS (SELECT age_group, age_cnt, fee + 0.1 * view_cnt AS value FROM base)
-SELECT concat(coalesce(CAST(age_group AS VARCHAR), ''), '대') AS age_group,
-       CAST(round(value) AS BIGINT) AS age_value,
-       CAST(CAST(((2 * CAST(value * 100 AS HUGEINT) + age_cnt) // (2 * age_cnt)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(12,2))
+decades AS (
+    SELECT age // 10 * 10 AS decade, sum(months * views) AS pairings, sum(fees * views) + 0.1 * sum(months * views) AS total
+    FROM c_members INNER JOIN billed USING (member_id) INNER JOIN watched USING (member_id) GROUP BY decade
+)
+SELECT coalesce(CAST(decade AS VARCHAR), '') || '대' AS age_group,
+       CAST(round(total) AS BIGINT) AS age_value,
+       CAST(CAST((2 * CAST(total * 100 AS HUGEINT) + pairings) // (2 * pairings) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(12,2))
          AS age_per_value,
-       CAST(rank() OVER (ORDER BY value DESC) AS INTEGER) AS rnk
-FROM val ORDER BY rnk
+       CAST(rank() OVER (ORDER BY total DESC) AS INTEGER) AS rnk
+FROM decades ORDER BY rnk

@@ -1,9 +1,6 @@
 -- uses curated tables
-SELECT p.plan_type,
-       CAST(round(sum(p.price) + 0.1 * count(v.movie_id)) AS BIGINT) AS plan_value
-FROM c_plans p
-JOIN c_subscription s ON p.plan_id = s.plan_id
-JOIN c_members m ON s.member_id = m.member_id
-JOIN c_viewing_history v ON m.member_id = v.member_id
-GROUP BY p.plan_type
-ORDER BY 2 DESC
+WITH watched AS (SELECT member_id, count(*) AS views FROM c_viewing_history GROUP BY member_id)
+SELECT plan_type, CAST(round(sum(price * views) + 0.1 * sum(views)) AS BIGINT) AS plan_value
+FROM watched INNER JOIN c_subscription USING (member_id) INNER JOIN c_plans USING (plan_id)
+GROUP BY plan_type
+ORDER BY plan_value DESC

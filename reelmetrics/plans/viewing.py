@@ -291,6 +291,12 @@ def prerelease_views(views: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def released_views(views: DataFrame, movies: DataFrame) -> DataFrame:
+    """Views on or after the title's release date; views and titles without a date are left out."""
+    released = movies.select(F.col("movie_id").alias("_mid"), F.col("open_dt").alias("_open"))
+    return views.join(released, (F.col("movie_id") == F.col("_mid")) & (F.col("watch_date") >= F.col("_open"))).select(*views.columns)
+
+
 def drop_prerelease_views(views: DataFrame, movies: DataFrame) -> DataFrame:
     """Views without a dated release before them: release-day views stay.
 

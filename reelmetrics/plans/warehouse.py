@@ -208,6 +208,30 @@ class Warehouse:
         return out
 
 
+def store_load(spark: SparkSession, result: LoadResult, warehouse_dir: str) -> tuple[DataFrame, list[tuple[str, str, int]]]:
+    """Store one table with its quarantine and its counts; returns the stored table and (table, outcome, rows).
+
+    All three replace what an earlier load of the table left, also where there
+    is nothing to set aside now.
+    """
+    def write(rows: DataFrame, kind: str) -> None:
+        rows.drop("table_name").write.mode("overwrite").parquet(os.path.join(warehouse_dir, kind, f"table_name={result.name}"))
+
+    path = os.path.join(warehouse_dir, result.name)
+    result.base.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = result.staged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result.table.write.mode("overwrite").parquet(path)
+        write(result.quarantine, "quarantine")
+        # At most eight outcomes per table reach the driver.
+        counts = [(r["table_name"], r["outcome"], r["rows"]) for r in result.report.collect()]
+        write(spark.createDataFrame(counts, "table_name string, outcome string, rows long").coalesce(1), "load_counts")
+    finally:
+        staged.unpersist()
+        result.base.unpersist()
+    return spark.read.parquet(path), counts
+
+
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, fmt: str = "parquet") -> DataFrame:
     """Load all five tables in dependency order and store them under ``warehouse_dir``.
 
@@ -224,28 +248,12 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, fmt
     """
     raw = read_raw_tables(spark, source_dir, fmt)
 
-    def path(name: str) -> str:
-        return os.path.join(warehouse_dir, name)
-
     report_rows: list[tuple[str, str, int]] = []
 
     def store(result: LoadResult) -> DataFrame:
-        result.base.persist(StorageLevel.MEMORY_AND_DISK)
-        staged = result.staged.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            result.table.write.mode("overwrite").parquet(path(result.name))
-            (
-                result.quarantine.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("table_name")
-                .parquet(path("quarantine"))
-            )
-            # At most eight outcomes per table reach the driver.
-            report_rows.extend((r["table_name"], r["outcome"], r["rows"]) for r in result.report.collect())
-        finally:
-            staged.unpersist()
-            result.base.unpersist()
-        return spark.read.parquet(path(result.name))
+        stored, counts = store_load(spark, result, warehouse_dir)
+        report_rows.extend(counts)
+        return stored
 
     plans = store(load_plans(raw["plans"]))
     movies = store(load_movies(raw["movies"]))
@@ -254,5 +262,5 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, fmt
     store(load_viewing_history(raw["viewing_history"], members, movies))
 
     report = spark.createDataFrame(report_rows, "table_name string, outcome string, rows long")
-    report.coalesce(1).write.mode("overwrite").parquet(path("load_report"))
-    return spark.read.parquet(path("load_report"))
+    report.coalesce(1).write.mode("overwrite").parquet(os.path.join(warehouse_dir, "load_report"))
+    return spark.read.parquet(os.path.join(warehouse_dir, "load_report"))

@@ -255,10 +255,10 @@ def late_events(events: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     events without a usable date are never late.
     """
     watch = parse_day(blank_to_null("watch_date"))
-    # Seconds since the epoch at which the allowed delay ends: 24:00 UTC of the
+    # Microseconds since the epoch at which the allowed delay ends: 24:00 UTC of the
     # watch day plus ``days`` days.
-    limit_seconds = (F.unix_date(watch).cast("long") + F.lit(days + 1)) * F.lit(86400)
-    late = watch.isNotNull() & (F.unix_seconds(F.col("logged_at")) > limit_seconds)
+    limit = (F.unix_date(watch).cast("long") + F.lit(days + 1)) * F.lit(86_400_000_000)
+    late = watch.isNotNull() & (F.unix_micros(F.col("logged_at")) > limit)
     return events.filter(late).select(
         "view_id",
         watch.alias("watch_date"),
