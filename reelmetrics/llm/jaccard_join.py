@@ -290,19 +290,23 @@ def _links(rows: DataFrame, described: DataFrame, n: int, percent: int) -> DataF
         F.min(F.struct("row_file", "row_no")).alias("place"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
     sets = _Sets(rows, nodes, n)
     # Each set's keys once, from one of the documents that have it.
-    keys = described.join(nodes.select("place.*"), ["row_file", "row_no"], "left_semi").select(
+    place = F.struct("row_file", "row_no")
+    copies = stored(described.select("row_file", "row_no", "node").join(nodes.select("node", "place"), "node")
+                    .where(place != F.col("place")).select("row_file", "row_no"))
+    keys = described.join(_small(copies), ["row_file", "row_no"], "left_anti").where("size > 0").select(
         "node", F.explode("keys").alias("part"))
     parts = keys.groupBy("part").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("which")).where("n > 1")
     # Of parts that the same sets have in common, one is enough.
     parts = parts.groupBy("n", "which").agg(F.min("part").alias("part"))
     members = stored(keys.join(parts.select("part", "n"), "part"))
 
-    small = stored(members.where(F.col("n") <= LEAF).join(nodes, "node").select("part", "node", "size", "sketch"))
-    tree = stored(_candidates(small.withColumn("label", F.col("node")), percent, tree=True))
+    small = members.where(F.col("n") <= LEAF).select("part", "node")
+    sketches = nodes.select("node", "size", "sketch")
+    tree = stored(_candidates(small.join(sketches, "node").withColumn("label", F.col("node")), percent, tree=True))
     links = sets.linked(tree.select("a", "b").distinct(), percent)
     failed = tree.join(links, ["a", "b"], "left_anti").select("part").distinct()
     label = components(links).select("node", F.col("component").alias("label"))
-    again = small.join(failed, "part").join(label, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    again = small.join(failed, "part").join(sketches, "node").join(label, "node", "left").withColumn("label", F.coalesce("label", "node"))
     rest = _candidates(again, percent, tree=False).select("a", "b").distinct().join(tree, ["a", "b"], "left_anti")
     links = links.union(sets.linked(stored(rest), percent))
 
