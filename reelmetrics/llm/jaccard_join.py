@@ -90,11 +90,11 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 
 
 def parity_sketch(grams: np.ndarray) -> np.ndarray:
-    """Bits that say whether an odd number of n-grams fell on them; at least two bits for each n-gram.
+    """Bits that say whether an odd number of n-grams fell on them; at least one bit for each n-gram.
 
     The sketches of two sets differ in no more bits than the sets in n-grams.
     """
-    bits = 1 << max(6, int(2 * len(grams) - 1).bit_length())
+    bits = 1 << max(6, int(len(grams) - 1).bit_length())
     odd = np.bincount((mixed_bits(grams + np.uint64(5)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8))
 
