@@ -297,8 +297,8 @@ def _links(rows: DataFrame, described: DataFrame, n: int, percent: int) -> DataF
         "node", F.explode("keys").alias("part"))
     parts = keys.groupBy("part").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("which")).where("n > 1")
     # Of parts that the same sets have in common, one is enough.
-    parts = parts.groupBy("n", "which").agg(F.min("part").alias("part"))
-    members = stored(keys.join(parts.select("part", "n"), "part"))
+    parts = stored(parts.groupBy("n", "which").agg(F.min("part").alias("part")).select("part", "n"))
+    members = stored(keys.join(_small(parts), "part"))
 
     small = members.where(F.col("n") <= LEAF).select("part", "node")
     sketches = nodes.select("node", "size", "sketch")
