@@ -10,15 +10,25 @@ from pyspark.sql import functions as F
 
 from reelmetrics.session import checkpoint_dir
 
+#: Spark's setting that removes the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(table: DataFrame) -> DataFrame:
     """Write a table once to the shared checkpoint folder and read it back.
 
     Later steps read the files, so an executor that is lost takes no results
-    with it, and work above this point runs once.
+    with it, and work above this point runs once.  The shuffle files behind the
+    table go once it is written, so a job of many steps needs the disk of one.
     """
+    conf = table.sparkSession.conf
     path = f"{checkpoint_dir(table.sparkSession)}/table-{uuid.uuid4().hex}"
-    table.write.parquet(path)
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
