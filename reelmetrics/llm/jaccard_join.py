@@ -8,7 +8,9 @@ has.  Sets that are similar enough to be linked differ in few n-grams, at most
    the triangle inequality linked sets have nearly equal sizes.  Sizes are cut
    into regions, and sets near a boundary also go to the region below.
 2. Within a region the n-grams are dealt into more parts than linked sets can
-   differ in, so linked sets have a whole part in common.  Up to ``LEAF`` sets
+   differ in, so linked sets have several whole parts in common.  All but one of
+   these may be left out, so each set leaves out its most frequent parts, such as
+   those of a passage that many texts share.  Up to ``LEAF`` sets
    with the same part are compared in one task by parity sketches, which never
    show more differences than there are: a tree of the nearest pairs is checked
    exactly, and after that all pairs that it leaves open.  Of more sets, the one
@@ -44,48 +46,55 @@ from reelmetrics.llm.words import mixed_bits, pieces, windows, words
 LEAF = 400
 #: Rows of (two longs) that may be broadcast, about 100 MB; more are joined by a shuffle.
 BROADCAST_ROWS = 4_000_000
-#: Common parts that linked sets have at least.
-COMMON = 3
+#: Bits of a part's key that hold its size region.
+REGION_BITS = 6
 
 
-def size_regions(largest: int) -> np.ndarray:
+def size_regions() -> np.ndarray:
     """Lower bounds of the size regions: each is about half as wide as its lower bound."""
     bounds = [1]
-    while bounds[-1] <= largest:
+    while len(bounds) <= 1 << REGION_BITS:
         bounds.append(bounds[-1] + max(1, bounds[-1] // 2))
     return np.array(bounds)
 
 
+REGIONS = size_regions()
+
+
 def differences(size: int, percent: int) -> int:
     """The most n-grams in which a set of this size and a larger or equal one can differ if they are linked."""
     return size * (100 - percent) // percent
 
 
+def parts_in_common(most: int) -> int:
+    """Parts that sets with at most ``most`` differences have in common, if there are so many more than ``most``."""
+    return 3 + most // 8
+
+
 def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which linked, unequal sets have at least one in common."""
+    """Keys of which linked, unequal sets have :func:`parts_in_common` or more in common."""
     size = len(grams)
-    bounds = size_regions(size)
-    own = len(bounds) - 2
+    own = int(np.searchsorted(REGIONS, size, "right")) - 1
     found = []
     for region in range(own, -1, -1):
-        last = int(bounds[region + 1]) - 1
+        last = int(REGIONS[region + 1]) - 1
         if region < own and last * 100 < size * percent:
             break
         most = differences(last, percent)
         if not most:
             continue
-        parts = most + COMMON
+        parts = most + parts_in_common(most)
         part = (grams % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         starts = np.flatnonzero(np.diff(part[order], prepend=-1))
         sums = np.add.reduceat(mixed_bits(grams[order]), starts)
         full = part[order[starts]]
-        if parts - len(full) >= COMMON:
-            # The parts that two sets share may all be empty ones.
-            empty = np.setdiff1d(np.arange(parts), full)
-            full, sums = np.concatenate([full, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
+        # Two sets may also have empty parts in common.
+        empty = np.setdiff1d(np.arange(parts), full)
+        full, sums = np.concatenate([full, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
         label = full.astype(np.uint64) + np.uint64(region << 40)
-        found.append(mixed_bits(sums ^ mixed_bits(label + np.uint64(1))))
+        key = mixed_bits(sums ^ mixed_bits(label + np.uint64(1)))
+        found.append(key << np.uint64(REGION_BITS) | np.uint64(region))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -284,6 +293,20 @@ class _Sets:
         return stored(self.compared(pairs).where(_linked(F.col("size_a"), F.col("size_b"), apart, percent)).select("a", "b"))
 
 
+def _without_frequent(members: DataFrame, percent: int) -> DataFrame:
+    """(part, node) of (part, node, n) without the most frequent parts of each set.
+
+    Linked sets have ``k`` parts in common.  If both leave out their ``k - 1``
+    most frequent ones, by one order of all parts, the rarest that they share stays.
+    """
+    region = F.col("part").bitwiseAND((1 << REGION_BITS) - 1)
+    shared = F.array(*[F.lit(parts_in_common(differences(int(end) - 1, percent))) for end in REGIONS[1:]])
+    often = Window.partitionBy("node", "region").orderBy(F.desc("n"), "part")
+    frequent = members.where(F.col("n") > LEAF // 8).withColumn("region", region).withColumn("k", F.row_number().over(often))
+    kept = frequent.where(F.col("k") >= F.element_at(shared, (F.col("region") + 1).cast("int")))
+    return stored(kept.select("part", "node").union(members.where(F.col("n") <= LEAF // 8).select("part", "node")))
+
+
 def _links(rows: DataFrame, described: DataFrame, n: int, percent: int) -> DataFrame:
     """(a, b) between nodes, enough of all links to join every component."""
     nodes = stored(described.where("size > 0").groupBy("node").agg(
@@ -295,10 +318,12 @@ def _links(rows: DataFrame, described: DataFrame, n: int, percent: int) -> DataF
                     .where(place != F.col("place")).select("row_file", "row_no"))
     keys = described.join(_small(copies), ["row_file", "row_no"], "left_anti").where("size > 0").select(
         "node", F.explode("keys").alias("part"))
-    parts = keys.groupBy("part").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("which")).where("n > 1")
+    parts = stored(keys.groupBy("part").agg(F.count("*").alias("n")).where("n > 1"))
+    members = _without_frequent(stored(keys.join(_small(parts), "part")), percent)
+    parts = members.groupBy("part").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("which")).where("n > 1")
     # Of parts that the same sets have in common, one is enough.
     parts = stored(parts.groupBy("n", "which").agg(F.min("part").alias("part")).select("part", "n"))
-    members = stored(keys.join(_small(parts), "part"))
+    members = stored(members.join(_small(parts), "part"))
 
     small = members.where(F.col("n") <= LEAF).select("part", "node")
     sketches = nodes.select("node", "size", "sketch")
