@@ -2,7 +2,8 @@
 
 A page is read as blocks of text.  Menus, headers, footers, sidebars, notices,
 adverts, forms, scripts, styles and comments are left out by their elements and
-by their class, id or role.  If a page marks its article, that is the main text.
+by their class, id or role, but labels of the page or around its article don't hide
+the article.  If a page marks its article, that is the main text.
 If it doesn't, it is compared with the page of the same host whose URL path is
 nearest: their blocks are aligned by longest common subsequence, and blocks that
 both have are the template's, not the page's.
@@ -13,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -20,40 +22,98 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-LABEL = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+LABEL = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"} | RAW
+ASIDE = {"nav", "footer", "aside", "button", "menu", "dialog", "head"} | RAW
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Words in a class, id or role that name something other than the article.
 OTHER = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|disqus|footer|menu|nav\w*|newsletter|"
                    r"notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Class names as has-sidebar or no-menu tell what else the page has, not what the element is.
+HAS = re.compile(r"(?<![\w-])(?:has|with|without|no)[_-][\w-]+", re.I)
+#: Whole class names, ids or roles of an article and of the page's main part.
+ARTICLE = {"article", "articlebody", "article-body", "article_body"}
+MAIN = {"main", "main-content", "main_content", "maincontent"}
+HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 SPACE = re.compile(r"\s+")
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """An open element: never part of the text, labelled as something else, an article, or the page's main part."""
+
+    name: str
+    hidden: bool = False
+    labelled: bool = False
+    article: bool = False
+    main: bool = False
+
+
+@dataclass
+class Place:
+    """Where text stands: its article or main part, and the nearest labelled element around that."""
+
+    article: bool
+    part: Element | None
+    around: Element | None
+
+
+def _place(stack: list[Element]) -> Place | None:
+    """Place of text in the innermost element, or None if it isn't read."""
+    if any(e.hidden for e in stack):
+        return None
+    start = next((k for k, e in enumerate(stack) if e.article), None)
+    if start is None:
+        start = next((k for k, e in enumerate(stack) if e.main), None)
+    if any(e.labelled for e in stack[start or 0:]):
+        return None
+    if start is None:
+        return Place(False, None, None)
+    return Place(stack[start].article, stack[start], next((e for e in reversed(stack[:start]) if e.labelled), None))
+
+
+def _element(name: str, attributes: str, inside: bool) -> Element:
+    """An element by its name and labels; ``inside`` tells whether an article or main part is open."""
+    if name in ("html", "body"):
+        return Element(name)
+    labels = [(kind.lower(), value.strip("\"'")) for kind, value in LABEL.findall(attributes)] if attributes else []
+    article, main = name == "article", name == "main"
+    if name not in INLINE:
+        names = {x.lower() for kind, value in labels if kind != "aria-label" for x in value.split()}
+        article |= bool(names & ARTICLE)
+        main |= bool(names & MAIN)
+    other = name == "form" or any(OTHER.search(HAS.sub(" ", value)) for _, value in labels)
+    return Element(name, name in ASIDE or (name == "header" and not inside), other and not article and not main, article, main)
+
+
 def blocks(page: str) -> tuple[list[str], bool]:
     """Blocks of text outside of anything that isn't the article, and whether the page marks an article."""
-    out: list[list] = []
+    out: list[tuple[str, Place]] = []
     current: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []
-    marked, at = False, 0
+    stack: list[Element] = []
+    place: Place | None = Place(False, None, None)
+    at = 0
 
     def close() -> None:
         text = SPACE.sub(" ", html.unescape("".join(current))).strip()
         current.clear()
         if text:
-            out.append([text, any(main for _, _, main in stack)])
+            out.append((text, block))
 
+    block = place
     while at < len(page):
-        hidden = bool(stack) and stack[-1][1]
-        if stack and stack[-1][0] in RAW:
-            end = re.compile(rf"</{re.escape(stack[-1][0])}\b[^>]*>", re.I).search(page, at)
+        if stack and stack[-1].name in RAW:
+            end = re.compile(rf"</{re.escape(stack[-1].name)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             stack.pop()
+            place = _place(stack)
             continue
         tag = TAG.search(page, at)
-        if not hidden:
+        if place:
+            if not current:
+                block = place
             current.append(page[at:tag.start() if tag else len(page)])
         if not tag:
             break
@@ -61,32 +121,50 @@ def blocks(page: str) -> tuple[list[str], bool]:
         name = (tag[2] or "").lower()
         if not name:
             continue
-        if name in INLINE and not (tag[3] and LABEL.search(tag[3])):
-            if name == "br" and not hidden:
-                current.append(" ")
-            continue
         if name not in INLINE:
             close()
+        gone: list[Element] = []
         if tag[1]:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == name:
-                    if any(s[1] for s in stack[k:]) or name in INLINE:
-                        current.clear() if hidden else close()
-                    del stack[k:]
-                    break
-        elif name not in VOID and not tag[3].endswith("/"):
-            labels = " ".join(x.strip("\"'") for x in LABEL.findall(tag[3]))
-            main = name in ("article", "main") or bool(re.search(r"\barticle-?body\b|\bmain\b", labels, re.I))
-            header = name == "header" and not any(s[2] for s in stack)
-            other = hidden or name in ASIDE or header or (not main and bool(OTHER.search(labels)))
-            marked |= main and not other
-            if name in ("p", "li") and stack and stack[-1][0] == name:
-                stack.pop()
-            stack.append((name, other, main))
+            k = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].name == name), len(stack))
+            # The end of an inline element leaves blocks open that began inside of it.
+            to = k + 1 if name in INLINE else len(stack)
+            gone, stack[k:to] = stack[k:to], []
+        elif name in VOID:
+            if name == "br" and place:
+                current.append(" ")
+        elif not tag[3].endswith("/"):
+            if name not in INLINE:
+                k = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].name not in INLINE), -1)
+                # These end without an end tag: the head, and a paragraph or list item before the next one.
+                if k >= 0 and (stack[k].name == name in ("p", "li") or (stack[k].name == "head" and name not in HEAD)):
+                    gone, stack[k:] = stack[k:], []
+            gone.append(_element(name, tag[3], any(e.article or e.main for e in stack)))
+            stack.append(gone[-1])
+        if any(e.hidden or e.labelled or e.article or e.main for e in gone):
+            place = _place(stack)
     close()
-    if marked:
-        out = [b for b in out if b[1]]
-    return [text for text, _ in out], marked
+    return _article(out)
+
+
+def _article(found: list[tuple[str, Place]]) -> tuple[list[str], bool]:
+    """The article's blocks, or all that stand in no labelled element; and whether an article is marked.
+
+    Labels around an article don't hide it, as they may name the page's layout.
+    If all articles have such labels, the longest is the page's if it is longer
+    than the text elsewhere; a teaser in a list of related pages is not.
+    """
+    own = [(text, p) for text, p in found if not p.around]
+    text = [(t, p) for t, p in own if p.part] or own
+    if not any(p.article for _, p in own):
+        lengths: dict[int, int] = {}
+        for t, p in found:
+            if p.around:
+                lengths[id(p.part)] = lengths.get(id(p.part), 0) + len(t)
+        longest = max(lengths, key=lengths.get, default=None)
+        if longest and lengths[longest] > sum(len(t) for t, _ in text):
+            around = next(p.around for _, p in found if id(p.part) == longest)
+            text = [(t, p) for t, p in found if p.part and p.around in (None, around)]
+    return [t for t, _ in text], any(p.part for _, p in text)
 
 
 def own_blocks(lines: list[str], neighbour: list[str]) -> list[str]:
