@@ -15,7 +15,6 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -167,10 +166,37 @@ def _article(found: list[tuple[str, Place]]) -> tuple[list[str], bool]:
     return [t for t, _ in text], any(p.part for _, p in text)
 
 
+def shared_lines(a: list[str], b: list[str]) -> set[int]:
+    """Places in ``a`` of a longest common subsequence with ``b``.
+
+    A row of the table of lengths is one integer: a bit is 0 where the length
+    grows by one with that line of ``b``.
+    """
+    where: dict[str, int] = {}
+    for k, line in enumerate(b):
+        where[line] = where.get(line, 0) | 1 << k
+    places = [k for k, line in enumerate(a) if line in where]
+    full = (1 << len(b)) - 1
+    rows = [full]
+    for k in places:
+        same = rows[-1] & where[a[k]]
+        rows.append((rows[-1] + same | rows[-1] - same) & full)
+    found, row, column = set(), len(places), len(b)
+    while row and column:
+        bit = 1 << column - 1
+        if rows[row] & bit:
+            column -= 1
+        elif rows[row - 1] & bit:
+            found.add(places[row - 1])
+            row, column = row - 1, column - 1
+        else:
+            row -= 1
+    return found
+
+
 def own_blocks(lines: list[str], neighbour: list[str]) -> list[str]:
     """Blocks without those that the longest alignment with another page has in common; all, if nothing else is left."""
-    shared = SequenceMatcher(None, lines, neighbour, autojunk=False).get_matching_blocks()
-    same = {k for m in shared for k in range(m.a, m.a + m.size)}
+    same = shared_lines(lines, neighbour)
     return [line for k, line in enumerate(lines) if k not in same] or lines
 
 
