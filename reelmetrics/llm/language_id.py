@@ -120,28 +120,33 @@ class ContextTrees:
         return cost
 
 
-def learn(labelled: DataFrame, rows: int = 300, chars: int = 20_000, order: int = ORDER) -> ContextTrees:
-    """Trees from (text, lang): up to ``rows`` texts a language, of at most ``chars`` characters each.
+def sample(labelled: DataFrame, rows: int = 300, chars: int = 20_000) -> dict[str, list[str]]:
+    """By language, up to ``rows`` different texts of (text, lang).
 
-    The sample is the same on each run: the texts with the smallest hashes.
-    Rows without text or language teach nothing.
+    The sample is the same on each run: the texts with the smallest hashes.  Of
+    a text with more than ``chars`` characters, a passage of that length is
+    taken, at a place that its hash gives.  Copies count as one text, and rows
+    without text or language teach nothing.
     """
-    usable = labelled.where("text is not null and lang is not null").where(F.char_length("text").between(1, chars))
-    hashed = usable.select("lang", "text", F.xxhash64("text").alias("h"))
-    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not counts:
-        return ContextTrees.learn({})
+    usable = labelled.where("text != '' and lang is not null").select("lang", "text", F.xxhash64("text").alias("h"))
+    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()}
     # Hashes are spread evenly, so the smallest ones lie below this bound, which leaves few rows to rank.
     share = F.lit(1.0)
     for lang, n in counts.items():
-        share = F.when(F.col("lang") == lang, min(1.0, 2 * rows / n)).otherwise(share)
-    near = hashed.where(F.shiftrightunsigned("h", 11) < share * float(1 << 53))
+        share = F.when(F.col("lang") == lang, min(1.0, 1.5 * rows / max(1, n))).otherwise(share)
+    start = F.pmod("h", F.greatest(F.char_length("text") - chars + 1, F.lit(1))).cast("int") + 1
+    near = usable.where(F.shiftrightunsigned("h", 11) < share * float(1 << 53)).withColumn("text", F.substring("text", start, F.lit(chars)))
     smallest = near.groupBy("lang", F.pmod("h", F.lit(16))).agg(
-        F.slice(F.array_sort(F.collect_set(F.struct("h", "text"))), 1, -(-rows // 16)).alias("texts"))
-    found: dict[str, list[str]] = {}
+        F.slice(F.array_sort(F.collect_set(F.struct("h", "text"))), 1, rows).alias("texts"))
+    found: dict[str, list[tuple[int, str]]] = {}
     for row in smallest.collect():
-        found.setdefault(row["lang"], []).extend(x["text"] for x in row["texts"])
-    return ContextTrees.learn({lang: texts[:rows] for lang, texts in found.items()}, order)
+        found.setdefault(row["lang"], []).extend((x["h"], x["text"]) for x in row["texts"])
+    return {lang: [text for _, text in sorted(texts)[:rows]] for lang, texts in found.items()}
+
+
+def learn(labelled: DataFrame, rows: int = 300, chars: int = 20_000, order: int = ORDER) -> ContextTrees:
+    """Trees from a sample of (text, lang)."""
+    return ContextTrees.learn(sample(labelled, rows, chars), order)
 
 
 def identify(text: Column, trees: ContextTrees, spark) -> Column:
