@@ -149,6 +149,41 @@ def learn(labelled: DataFrame, rows: int = 300, chars: int = 20_000, order: int
     return ContextTrees.learn(sample(labelled, rows, chars), order)
 
 
+def learn_checked(labelled: DataFrame) -> tuple[ContextTrees, dict[str, float]]:
+    """Trees from three quarters of a sample, and by language the most bits a byte that a text of it may need.
+
+    Without a model a byte costs 8 bits, so a text that needs more isn't in the
+    language.  Where the sample is too small to learn a language well, its other
+    texts need more as well; half as much again as their median is allowed then.
+    """
+    texts = sample(labelled)
+    trees = ContextTrees.learn({lang: [t for k, t in enumerate(own) if k % 4 != 3] for lang, own in texts.items()})
+    limits = dict.fromkeys(trees.languages, 8.0)
+    for i, lang in enumerate(trees.languages):
+        held_out = texts[lang][3::4]
+        if held_out:
+            needed = trees.code_lengths(pa.array(held_out, pa.large_string()))[i] / [len(t.encode()) for t in held_out]
+            limits[lang] = max(8.0, 1.5 * float(np.median(needed)))
+    return trees, limits
+
+
+def recognised(text: Column, trees: ContextTrees, limits: dict[str, float], spark) -> Column:
+    """Whether a text has letters and is in a language of the trees; without trees, letters are enough."""
+    letters = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    if not trees.languages:
+        return letters
+    shared = spark.sparkContext.broadcast((trees, np.array([limits[lang] for lang in trees.languages])))
+
+    @F.arrow_udf("boolean")
+    def within(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model, most = shared.value
+        for texts in batches:
+            bits = model.code_lengths(texts)
+            yield pa.array(bits.min(axis=0) <= most[bits.argmin(axis=0)] * np.diff(text_bytes(texts)[1]))
+
+    return letters & within(text)
+
+
 def identify(text: Column, trees: ContextTrees, spark) -> Column:
     """Struct (lang, score): the language with the shortest code, and its probability among all languages.
 
