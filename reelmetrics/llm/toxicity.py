@@ -106,14 +106,15 @@ def fit_chain(texts: pa.Array, labels: np.ndarray, categories: list[str]) -> Cha
 
 
 def learn(labelled: DataFrame, categories: list[str], rows: int = SAMPLE) -> Chain:
-    """Fit on up to about ``rows`` of (text, one column for each category), chosen by hash of the text.
+    """Fit on up to about ``rows`` of (doc_id, text, one column for each category), chosen by hash of doc_id.
 
-    Rows that lack the text or a label teach nothing.
+    So copies of a text are chosen one by one, and a large group of them can't
+    fill the sample.  Rows that lack the text or a label teach nothing.
     """
-    usable = labelled.dropna(subset=["text", *categories]).select("text", *categories)
+    usable = labelled.dropna(subset=["text", *categories]).select("doc_id", "text", *categories)
     share = min(1.0, rows / max(1, usable.count()))
-    at = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    found = usable.where(at < share).orderBy(F.xxhash64("text")).toArrow()
+    at = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    found = usable.where(at < share).orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).toArrow()
     labels = np.column_stack([np.asarray(found.column(c)).astype(float) for c in categories])
     return fit_chain(found.column("text").combine_chunks(), labels, categories)
 
