@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.llm import (
-    context_mixing, decontamination, jaccard_join, language_id, licenses, main_text, mixing, sharding, toxicity,
+    centroid_search, context_mixing, decontamination, jaccard_join, language_id, licenses, main_text, mixing, quality, sharding,
+    toxicity,
 )
 
 
@@ -83,3 +84,18 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model learned from nine tenths of them."""
     documents = table(spark, folder, "documents").select("doc_id", "text", "lang", (_remainder(10) == 0).alias("held_out"))
     return context_mixing.scores(documents)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding around 16 centroids, its squared distance, and the digest of its centroid."""
+    found = centroid_search.clustered(table(spark, folder, "embeddings"), k=16, rounds=3)
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(centroid.cast("binary"), 256)).drop("centroid")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a model learned from four fifths of the labelled ones."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.learn(documents, table(spark, folder, "labels").where(_remainder(5) != 0))
+    scored = documents.select("doc_id", (_remainder(5) == 0).alias("held_out"), quality.score(F.col("text"), model, spark).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

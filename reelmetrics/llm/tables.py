@@ -52,3 +52,14 @@ def with_columns(row: str, columns: list[str], **new: Column) -> list[Column]:
     """The fields of struct column ``row`` without those that ``new`` replaces, then the new ones."""
     kept = [F.col(row)[c].alias(c) for c in columns if c.lower() not in {n.lower() for n in new}]
     return kept + [value.alias(name) for name, value in new.items()]
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
+    """``documents`` with the columns of at most ``rows`` of their ``labels``, chosen by hash of ``key``.
+
+    The labels are chosen first, and only they are sent to all executors, so
+    texts without a chosen label are never shuffled.  Rows without a key or with a
+    null label are left out.
+    """
+    chosen = labels.dropna().withColumnRenamed(key, "_key").orderBy(F.xxhash64("_key"), "_key").limit(rows)
+    return documents.join(F.broadcast(chosen), documents[key] == F.col("_key")).drop("_key")

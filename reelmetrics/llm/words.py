@@ -27,7 +27,8 @@ LOWER = _lower()
 #: Bytes of words between white space, and of words of letters, digits and anything beyond ASCII.
 NOT_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 LETTERS_DIGITS = np.array([48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)])
-CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
+EXACT_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+CODES = EXACT_CODES[LOWER]
 
 
 def mixed_bits(x: np.ndarray) -> np.ndarray:
@@ -78,8 +79,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words(texts: pa.Array, inside: np.ndarray = NOT_SPACE) -> Words:
-    """Find and hash the words of every text; ``inside`` tells which bytes belong to words."""
+def words(texts: pa.Array, inside: np.ndarray = NOT_SPACE, codes: np.ndarray = CODES) -> Words:
+    """Find and hash the words of every text; ``inside`` tells which bytes belong to words.
+
+    With ``codes=EXACT_CODES``, words that differ in case have different hashes.
+    """
     data, offsets = text_bytes(texts)
     is_word = inside[data]
     first, last = is_word.copy(), is_word.copy()
@@ -97,7 +101,7 @@ def words(texts: pa.Array, inside: np.ndarray = NOT_SPACE) -> Words:
         begin, end = int(starts[at]), int(ends[to - 1])
         up, down = _powers(end - begin)
         sums = np.zeros(end - begin + 1, np.uint64)
-        np.cumsum(CODES[data[begin:end]] * up[:end - begin], out=sums[1:])
+        np.cumsum(codes[data[begin:end]] * up[:end - begin], out=sums[1:])
         s, e = starts[at:to] - begin, ends[at:to] - begin
         hashes[at:to] = mixed_bits((sums[e] - sums[s]) * down[s])
         at = to
