@@ -15,7 +15,8 @@ def _c(col: Column | str) -> Column:
 def parse_day(col: Column | str) -> Column:
     """``yyyy-MM-dd`` text to a date; NULL unless it is a real calendar date."""
     c = _c(col)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    # A cast reads this form much faster than a format does.
+    return F.when(c.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c.try_cast("date"))
 
 
 def parse_day_either(col: Column | str) -> Column:
@@ -31,8 +32,8 @@ def parse_month(col: Column | str) -> Column:
     """``yyyy-MM`` text with month 01-12 to the first day of that month, else NULL."""
     c = _c(col)
     return F.when(
-        c.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$"),
-        F.try_to_date(F.concat(c, F.lit("-01")), "yyyy-MM-dd"),
+        c.rlike(r"^(?!0000)[0-9]{4}-(0[1-9]|1[0-2])$"),
+        F.concat(c, F.lit("-01")).try_cast("date"),
     )
 
 

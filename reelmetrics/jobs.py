@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmetrics.plans import catalog, conversion, integrity, retention, revenue, subscriptions, viewing
 from reelmetrics.plans import publish, sketches
 from reelmetrics.plans.warehouse import (
-    Warehouse, load_members, load_movies, load_plans, load_subscription, load_viewing_history, load_warehouse, store_load,
+    Warehouse, load_members, load_movies, load_plans, load_subscription, load_viewing_history, load_warehouse,
+    store_tables,
 )
 from reelmetrics.session import output_path
 from reelmetrics.sources.raw import read_raw, read_raw_tables
@@ -31,7 +32,9 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
 
 def _stored(spark: SparkSession, result) -> DataFrame:
     """Store one table's load, with its quarantine and counts, and return the stored table."""
-    return store_load(spark, result, output_path(spark, "warehouse"))[0]
+    root = output_path(spark, "warehouse")
+    store_tables({result.name: result}, root)
+    return Warehouse.from_curated(spark, root).table(result.name)
 
 
 def load_plans_job(spark: SparkSession, source_dir: str) -> DataFrame:

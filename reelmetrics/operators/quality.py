@@ -1,18 +1,24 @@
-"""Row quality operators: staging checks, exact-repeat collapse and key checks.
+"""Row quality operators: row checks, key checks, reference checks and their outcomes.
 
 Every input row ends in exactly one outcome: ``loaded`` or the first quarantine
 reason it fails.  Checks run in a fixed order (see ``REASONS``); a row rejected
-by one check is not seen by later ones.
-
-All work is declarative: the row checks are projections inside one codegen
-stage, exact repeats collapse in a hash aggregate with map-side partial
-aggregation, and key and reference checks are joins whose strategy (broadcast
-or sort-merge, skew splitting) is left to the optimizer and to adaptive
-execution.
+by one check is not seen by later ones.  Repeated rows are judged after
+trimming: rows of a key that hold the same clean values count once, and a key
+whose rows differ is a ``duplicate_key``.
+
+Rows of a key are compared by a 64-bit hash of their clean values.  So the
+curated table is one aggregation by key that shuffles the key, that hash and the
+columns a query needs, and no others.  Parent tables are joined by key; their
+join strategy (broadcast or sort-merge, skew splitting) is left to the optimizer
+and to adaptive execution.
+
+``within`` names columns that keep rows apart, such as a delivery number: keys
+and references then only count among rows that are equal in them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,190 +31,174 @@ from reelmetrics.sources.specs import TableSpec
 
 _PARSERS = {"day": parse_day, "day_either": parse_day_either, "month": parse_month}
 
-# Internal column names used while staging.
-COPIES = "_copies"
+# Internal column names used while checking.
 REASON = "_reason"
 VALUE = "_value"
-RECORD = "_record"
+CONTENT = "_content"
+
+@dataclass(frozen=True)
+class Reference:
+    """A column whose value must be among ``parent``'s keys (its last column, after the ``within`` columns)."""
 
+    column: str
+    parent: DataFrame
+    reason: str
+    null_fails: bool = False
 
-@dataclass
+
+@dataclass(frozen=True)
 class LoadResult:
-    """Outcome of loading one table.
-
-    ``base`` is the output of :func:`stage` (collapsed rows after the row
-    checks); the key and reference checks read it twice, so callers that run
-    several actions persist it.  ``table`` holds the curated rows.  ``quarantine`` has one row per distinct
-    rejected raw row: table_name, reason, value (the offending raw value as
-    text), record (the raw row as JSON) and rows (how many identical input rows
-    it stands for).  ``report`` counts input rows per outcome.
+    """Outcome of loading one table, as plans over its raw rows.
+
+    ``table`` has the curated rows.  ``quarantine`` has the rejected ones:
+    table_name, reason, value (the offending raw value as text), record (the raw
+    row as JSON) and rows (how many input rows are equal).
     """
 
     name: str
-    base: DataFrame
-    staged: DataFrame
+    raw: DataFrame
     table: DataFrame
     quarantine: DataFrame
-    report: DataFrame
+    within: tuple[str, ...] = ()
 
-
-def _as_text(c: Column) -> Column:
-    return c.cast("string")
+    @property
+    def report(self) -> DataFrame:
+        return counted(self.name, self.raw, self.quarantine, self.within)
 
 
 def _from_text(t: Column, spark_type: str) -> Column:
     """Convert trimmed text to a typed value; NULL when the text does not fit the type."""
     if spark_type in ("bigint", "int"):
-        return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast(spark_type))
+        return F.when(t.rlike(r"^[0-9]+$"), t.try_cast(spark_type))
     if spark_type.startswith("decimal"):
-        return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), t.try_cast(spark_type))
-    if spark_type == "timestamp":
-        return t.try_cast("timestamp")
+        return F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?$"), t.try_cast(spark_type))
     return t.try_cast(spark_type)
 
 
-def stage(raw: DataFrame, spec: TableSpec, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Collapse exact repeats, clean every column and apply the row-level checks.
+def check_rows(raw: DataFrame, spec: TableSpec, within: Sequence[str] = ()) -> DataFrame:
+    """Clean every column and apply the checks that need only the row itself.
 
-    Output: the raw columns, ``c__clean`` for every column, ``_copies`` (input
-    rows collapsed into this one), ``_reason`` (bad_number, bad_date, too_long
-    or NULL) and ``_value`` (the offending raw value as text).
+    Output: the raw columns, ``c__clean`` for every column, ``_reason``
+    (bad_number, bad_date, too_long or NULL), ``_value`` (the offending raw value
+    as text) and ``_content`` (a hash of the clean values).  No shuffle.
 
     The work is layered so each expression is evaluated once per row: text is
-    trimmed once, parsed once, and the checks read those columns.  ``carry``
-    names extra columns (a batch id) kept with each row; rows collapse only
-    within equal ``carry`` values.
+    trimmed once, parsed once, and the checks read those columns.
     """
-    cols = list(spec.columns)
-    extra = list(carry)
-    raw = raw.select(*cols, *extra)
-    # Exact repeats count once: collapse them first.  Partial aggregation runs
-    # map-side, so a heavily repeated row never crowds one reducer.
-    distinct_rows = raw.groupBy(*cols, *extra).agg(F.count(F.lit(1)).alias(COPIES))
-
+    cols, extra = list(spec.columns), list(within)
     types = {f.name: f.dataType for f in raw.schema.fields}
     text_cols = [n for n in cols if isinstance(types[n], T.StringType)]
-    trimmed = distinct_rows.select(
-        *cols, *extra, F.col(COPIES), *[blank_to_null(n).alias(f"{n}__trim") for n in text_cols]
-    )
+    trimmed = raw.select(*cols, *extra, *[blank_to_null(n).alias(f"{n}__trim") for n in text_cols])
 
     clean: list[Column] = []
     checks: dict[str, list[tuple[str, Column]]] = {"bad_number": [], "bad_date": [], "too_long": []}
     for name in cols:
-        if name not in text_cols:
-            clean.append(F.col(name).alias(f"{name}__clean"))
-            continue
-        t = F.col(f"{name}__trim")
-        if name in spec.typed:
-            value = _from_text(t, spec.typed[name])
-        elif name in spec.numbers:
-            value = F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
-        elif name in spec.dates:
-            value = _PARSERS[spec.dates[name]](t)
-        else:
-            value = t
+        value = F.col(name)
+        if name in text_cols:
+            t = F.col(f"{name}__trim")
+            unfit = t.isNotNull() & F.col(f"{name}__clean").isNull()
+            if name in spec.typed:
+                value = _from_text(t, spec.typed[name])
+                checks["bad_date" if spec.typed[name] == "timestamp" else "bad_number"].append((name, unfit))
+            elif name in spec.numbers:
+                value = _from_text(t, "int")
+                checks["bad_number"].append((name, unfit))
+            elif name in spec.dates:
+                value = _PARSERS[spec.dates[name]](t)
+                checks["bad_date"].append((name, unfit))
+            else:
+                value = t
+            if name in spec.widths:
+                checks["too_long"].append((name, F.coalesce(octet_length_over(t, spec.widths[name]), F.lit(False))))
         clean.append(value.alias(f"{name}__clean"))
-        if name in spec.widths:
-            checks["too_long"].append((name, F.coalesce(octet_length_over(t, spec.widths[name]), F.lit(False))))
-    parsed = trimmed.select(*cols, *extra, F.col(COPIES), *[F.col(f"{n}__trim") for n in text_cols], *clean)
-    for name in cols:
-        t = F.col(f"{name}__trim") if name in text_cols else None
-        if name in spec.numbers or (t is not None and spec.typed.get(name, "timestamp") != "timestamp"):
-            checks["bad_number"].append((name, t.isNotNull() & F.col(f"{name}__clean").isNull()))
-        elif name in spec.dates or (t is not None and name in spec.typed):
-            checks["bad_date"].append((name, t.isNotNull() & F.col(f"{name}__clean").isNull()))
+    parsed = trimmed.select("*", *clean)
 
     # The first failing check in reason order, then column order, names the reason.
-    ordered = [(label, name, failed) for label in ("bad_number", "bad_date", "too_long") for name, failed in checks[label]]
-    if ordered:
-        reason = F.coalesce(*[F.when(failed, F.lit(label)) for label, _, failed in ordered])
-        value = F.coalesce(*[F.when(failed, _as_text(F.col(name))) for _, name, failed in ordered])
-    else:
-        reason = F.lit(None).cast("string")
-        value = F.lit(None).cast("string")
-    return parsed.select(
-        *cols,
-        *extra,
-        *[F.col(f"{n}__clean") for n in cols],
-        F.col(COPIES),
-        reason.alias(REASON),
-        value.alias(VALUE),
-    )
+    ordered = [(label, name, failed) for label, found in checks.items() for name, failed in found]
+    nothing = F.lit(None).cast("string")
+    reason = F.coalesce(*[F.when(failed, F.lit(label)) for label, _, failed in ordered], nothing)
+    value = F.coalesce(*[F.when(failed, F.col(name).cast("string")) for _, name, failed in ordered], nothing)
+    # The hash skips NULLs, so which values are NULL is hashed as well.
+    values = [F.col(f"{n}__clean") for n in cols]
+    nulls = sum((F.when(v.isNull(), 1 << i).otherwise(0) for i, v in enumerate(values)), F.lit(0))
+    content = F.xxhash64(*values, nulls)
+    return parsed.select(*cols, *extra, *values, reason.alias(REASON), value.alias(VALUE), content.alias(CONTENT))
 
 
-def flag_duplicate_keys(staged: DataFrame, key_clean: str, key_value: Column) -> DataFrame:
-    """Send every row of a NULL key, or of a key still on several distinct rows, to duplicate_key.
+def _if_sound(column: str) -> Column:
+    """The column's value, NULL in rejected rows.  A filter instead would be evaluated again on the raw text."""
+    return F.when(F.col(REASON).isNull(), F.col(column))
 
-    Only rows that passed the earlier checks are compared.  Key statistics are
-    aggregated (map-side combine) and only violating keys are joined back, so
-    at run time the join usually broadcasts a handful of keys; a large or
-    skewed violation falls back to a sort-merge join that adaptive execution
-    can split.
-    """
-    alive = F.col(REASON).isNull()
-    dup_keys = (
-        staged.filter(alive)
-        .groupBy(key_clean)
-        .agg(F.count(F.lit(1)).alias("_variants"))
-        .filter((F.col("_variants") > 1) & F.col(key_clean).isNotNull())
-        .select(F.col(key_clean).alias("_dup_key"), F.lit(True).alias("_is_dup"))
-    )
-    joined = staged.join(dup_keys, staged[key_clean] == dup_keys["_dup_key"], "left")
-    failed = alive & (F.col(key_clean).isNull() | F.col("_is_dup").isNotNull())
-    return joined.select(
-        *[c for c in staged.columns if c not in (REASON, VALUE)],
-        F.when(failed, F.lit("duplicate_key")).otherwise(F.col(REASON)).alias(REASON),
-        F.when(failed, _as_text(key_value)).otherwise(F.col(VALUE)).alias(VALUE),
-    )
 
+def _limits() -> list[Column]:
+    """Lowest and highest content among a key's sound rows: equal if all of them are."""
+    return [F.min(_if_sound(CONTENT)).alias("_least"), F.max(_if_sound(CONTENT)).alias("_most")]
 
-def flag_missing_reference(
-    staged: DataFrame,
-    fk_clean: str,
-    parent_keys: DataFrame,
-    reason: str,
-    value: Column,
-    null_fails: bool = False,
-) -> DataFrame:
-    """Mark live rows whose reference finds no parent key.
-
-    ``parent_keys`` is a one-column DataFrame of distinct parent keys.  A NULL
-    reference passes unless ``null_fails``.  The lookup is an outer join to
-    the parent's keys; the optimizer broadcasts the parent when its measured
-    size is under the broadcast threshold and otherwise sort-merges.
-    """
-    parent = parent_keys.select(F.col(parent_keys.columns[0]).alias("_parent_key")).withColumn(
-        "_found", F.lit(True)
-    )
-    joined = staged.join(parent, staged[fk_clean] == parent["_parent_key"], "left")
-    alive = F.col(REASON).isNull()
+
+def one_per_key(checked: DataFrame, spec: TableSpec, within: Sequence[str] = ()) -> DataFrame:
+    """Curated rows by key: those of each non-NULL key whose sound rows all hold the same values, once."""
+    others = [F.first(_if_sound(f"{c}__clean"), ignorenulls=True).alias(c) for c in spec.columns if c != spec.key]
+    found = checked.groupBy(*within, F.col(f"{spec.key}__clean").alias(spec.key)).agg(*_limits(), *others)
+    return found.filter((F.col("_least") == F.col("_most")) & F.col(spec.key).isNotNull()).select(*within, *spec.curated_columns)
+
+
+def _parents(reference: Reference, within: Sequence[str]) -> DataFrame:
+    """Keys of the parent table under names that clash with no column."""
+    key = [c for c in reference.parent.columns if c not in within][-1]
+    return reference.parent.select(*[F.col(c).alias(f"_of_{c}") for c in within], F.col(key).alias("_parent"), F.lit(True).alias("_found"))
+
+
+def _with_parent(rows: DataFrame, reference: Reference, column: str, within: Sequence[str]) -> tuple[DataFrame, Column]:
+    """Rows joined to their parent key, and whether they lack it."""
+    parents = _parents(reference, within)
+    on = rows[column] == parents["_parent"]
+    for c in within:
+        on = on & (rows[c] == parents[f"_of_{c}"])
     missing = F.col("_found").isNull()
-    if not null_fails:
-        missing = missing & F.col(fk_clean).isNotNull()
-    failed = alive & missing
-    return joined.select(
-        *[c for c in staged.columns if c not in (REASON, VALUE)],
-        F.when(failed, F.lit(reason)).otherwise(F.col(REASON)).alias(REASON),
-        F.when(failed, _as_text(value)).otherwise(F.col(VALUE)).alias(VALUE),
-    )
+    return rows.join(parents, on, "left"), missing if reference.null_fails else missing & F.col(column).isNotNull()
 
 
-def finish(name: str, base: DataFrame, staged: DataFrame, spec: TableSpec) -> LoadResult:
-    """Split staged rows into the curated table, the quarantine and the load report."""
-    cols = list(spec.columns)
-    table = staged.filter(F.col(REASON).isNull()).select(
-        *[F.col(f"{c}__clean").alias(c) for c in spec.curated_columns]
-    )
-    quarantine = staged.filter(F.col(REASON).isNotNull()).select(
-        F.lit(name).alias("table_name"),
-        F.col(REASON).alias("reason"),
-        F.col(VALUE).alias("value"),
-        F.to_json(F.struct(*cols)).alias("record"),
-        F.col(COPIES).alias("rows"),
-    )
-    report = (
-        staged.groupBy(F.coalesce(F.col(REASON), F.lit("loaded")).alias("outcome"))
-        .agg(F.sum(COPIES).cast("long").alias("rows"))
-        .select(F.lit(name).alias("table_name"), "outcome", "rows")
+def _rejected(name: str, checked: DataFrame, spec: TableSpec, references: Sequence[Reference], within: Sequence[str]) -> DataFrame:
+    """Input rows that fail a check, with the first reason.
+
+    Keys on differing rows are found by aggregation and joined back, so at run
+    time the join usually broadcasts a handful of keys.
+    """
+    key = f"{spec.key}__clean"
+    clashes = checked.groupBy(*within, key).agg(*_limits()).filter("_least <> _most").select(*within, key)
+
+    def failing(rows: DataFrame, failed: Column, reason: str, value: Column) -> DataFrame:
+        failed = F.col(REASON).isNull() & failed
+        changed = {REASON: F.when(failed, F.lit(reason)).otherwise(F.col(REASON)),
+                   VALUE: F.when(failed, value.cast("string")).otherwise(F.col(VALUE))}
+        return rows.select(*[changed[c].alias(c) if c in changed else c for c in checked.columns])
+
+    rows, sole = _with_parent(checked, Reference(spec.key, clashes, "duplicate_key", null_fails=True), key, within)
+    rows = failing(rows, F.col(key).isNull() | ~sole, "duplicate_key", F.col(key))
+    for r in references:
+        rows = failing(*_with_parent(rows, r, f"{r.column}__clean", within), r.reason, F.col(r.column))
+    return (
+        rows.filter(F.col(REASON).isNotNull())
+        .groupBy(*within, F.lit(name).alias("table_name"), F.col(REASON).alias("reason"), F.col(VALUE).alias("value"),
+                 F.to_json(F.struct(*spec.columns)).alias("record"))
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
-    return LoadResult(name, base, staged, table, quarantine, report)
+
+
+def load(name: str, raw: DataFrame, spec: TableSpec, references: Sequence[Reference] = (), within: Sequence[str] = ()) -> LoadResult:
+    """Check one table's raw rows, its keys and its references."""
+    checked = check_rows(raw, spec, within)
+    table = one_per_key(checked, spec, within)
+    for r in references:
+        joined, missing = _with_parent(table, r, r.column, within)
+        table = joined.filter(~missing).select(*table.columns)
+    return LoadResult(name, raw, table, _rejected(name, checked, spec, references, within), tuple(within))
+
+
+def counted(name: str, raw: DataFrame, quarantine: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Input rows by outcome: table_name, outcome (loaded or a reason), rows.  What isn't rejected is loaded."""
+    rejected = quarantine.groupBy(*within, F.col("reason").alias("outcome")).agg(F.sum("rows").alias("rows"))
+    sizes = raw.groupBy(*within).agg(F.count(F.lit(1)).alias("rows"))
+    loaded = sizes.unionByName(rejected.select(*within, (-F.col("rows")).alias("rows"))).groupBy(*within).agg(F.sum("rows").alias("rows"))
+    both = loaded.filter("rows > 0").withColumn("outcome", F.lit("loaded")).unionByName(rejected)
+    return both.select(*within, F.lit(name).alias("table_name"), "outcome", F.col("rows").cast("long").alias("rows"))

@@ -1,8 +1,8 @@
 -- Curated tables and load outcomes from the raw tables, as DuckDB common table
 -- expressions: c_plans, c_movies, c_members, c_subscription, c_viewing_history,
 -- and load_outcomes (table_name, outcome, copies, value).  Text is trimmed of
--- space, tab, CR and LF; empty text is NULL.  Exact repeated rows count once;
--- the first failing check names the outcome.
+-- space, tab, CR and LF; empty text is NULL.  Rows of a key that are equal after
+-- cleaning count once; the first failing check names the outcome.
 ws AS (SELECT ' ' || chr(9) || chr(13) || chr(10) AS chars),
 
 p_rows AS (
@@ -20,7 +20,8 @@ p_stage AS (
     FROM p_rows
 ),
 p_dup AS (
-    SELECT plan_id_c FROM p_stage WHERE plan_id_c IS NOT NULL GROUP BY plan_id_c HAVING count(*) > 1
+    SELECT plan_id_c FROM p_stage WHERE plan_id_c IS NOT NULL GROUP BY plan_id_c
+    HAVING count(DISTINCT (plan_type_c, price, max_resolution_c, max_concurrent, downloadable_c)) > 1
 ),
 p_out AS (
     SELECT *, CASE WHEN plan_id_c IS NULL OR plan_id_c IN (SELECT plan_id_c FROM p_dup)
@@ -29,7 +30,7 @@ p_out AS (
     FROM p_stage
 ),
 c_plans AS (
-    SELECT plan_id_c AS plan_id, plan_type_c AS plan_type, price, max_resolution_c AS max_resolution,
+    SELECT DISTINCT plan_id_c AS plan_id, plan_type_c AS plan_type, price, max_resolution_c AS max_resolution,
            max_concurrent, downloadable_c AS downloadable
     FROM p_out WHERE reason IS NULL
 ),
@@ -67,7 +68,7 @@ mv_stage AS (
 ),
 mv_dup AS (
     SELECT movie_id FROM mv_stage WHERE reason1 IS NULL AND movie_id IS NOT NULL
-    GROUP BY movie_id HAVING count(*) > 1
+    GROUP BY movie_id HAVING count(DISTINCT (title_c, genre_c, open_d, showtime, free_c)) > 1
 ),
 mv_out AS (
     SELECT *,
@@ -77,7 +78,7 @@ mv_out AS (
     FROM mv_stage
 ),
 c_movies AS (
-    SELECT movie_id, title_c AS title, genre_c AS genre, open_d AS open_dt, showtime, free_c AS is_not_free
+    SELECT DISTINCT movie_id, title_c AS title, genre_c AS genre, open_d AS open_dt, showtime, free_c AS is_not_free
     FROM mv_out WHERE reason IS NULL
 ),
 
@@ -116,7 +117,7 @@ m_stage AS (
 ),
 m_dup AS (
     SELECT member_id FROM m_stage WHERE reason1 IS NULL AND member_id IS NOT NULL
-    GROUP BY member_id HAVING count(*) > 1
+    GROUP BY member_id HAVING count(DISTINCT (name_c, email_c, age_i, join_d, plan_c)) > 1
 ),
 m_out AS (
     SELECT *,
@@ -126,7 +127,7 @@ m_out AS (
     FROM m_stage
 ),
 c_members AS (
-    SELECT member_id, name_c AS name, email_c AS email, age_i AS age, join_d AS join_date, plan_c AS current_plan
+    SELECT DISTINCT member_id, name_c AS name, email_c AS email, age_i AS age, join_d AS join_date, plan_c AS current_plan
     FROM m_out WHERE reason IS NULL
 ),
 
@@ -158,7 +159,7 @@ s_stage AS (
 ),
 s_dup AS (
     SELECT subscription_id FROM s_stage WHERE reason1 IS NULL AND subscription_id IS NOT NULL
-    GROUP BY subscription_id HAVING count(*) > 1
+    GROUP BY subscription_id HAVING count(DISTINCT (member_id, plan_c, period_d, new_c)) > 1
 ),
 s_out AS (
     SELECT *,
@@ -176,7 +177,7 @@ s_out AS (
     FROM s_stage
 ),
 c_subscription AS (
-    SELECT subscription_id, member_id, plan_c AS plan_id, period_d AS period, new_c AS is_new
+    SELECT DISTINCT subscription_id, member_id, plan_c AS plan_id, period_d AS period, new_c AS is_new
     FROM s_out WHERE reason IS NULL
 ),
 
@@ -208,7 +209,7 @@ v_stage AS (
 ),
 v_dup AS (
     SELECT view_id FROM v_stage WHERE reason1 IS NULL AND view_id IS NOT NULL
-    GROUP BY view_id HAVING count(*) > 1
+    GROUP BY view_id HAVING count(DISTINCT (member_id, movie_id, date_d, status_c, device_c, logged_at)) > 1
 ),
 v_out AS (
     SELECT *,
@@ -225,7 +226,7 @@ v_out AS (
     FROM v_stage
 ),
 c_viewing_history AS (
-    SELECT view_id, member_id, movie_id, date_d AS watch_date, status_c AS watch_status,
+    SELECT DISTINCT view_id, member_id, movie_id, date_d AS watch_date, status_c AS watch_status,
            device_c AS main_device_type, logged_at
     FROM v_out WHERE reason IS NULL
 ),

@@ -7,7 +7,8 @@ missing titles are purged as ``orphan_movie``).
 
 ``Warehouse`` builds every curated table lazily from the raw inputs, so an
 analysis composed on top of it is one optimized plan.  ``load_warehouse``
-writes the curated tables, the quarantine and the report as Parquet.
+stores the curated tables, the quarantine and the report as Parquet, beside the
+tables of the load before, and makes them the current ones at its end.
 """
 
 from __future__ import annotations
@@ -15,75 +16,59 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmetrics.operators.quality import (
-    LoadResult,
-    finish,
-    flag_duplicate_keys,
-    flag_missing_reference,
-    stage,
-)
+from reelmetrics.operators.quality import LoadResult, Reference, counted, load
 from reelmetrics.session import checkpoint_dir
 from reelmetrics.sources.raw import read_raw_tables
+from reelmetrics.sources.releases import release, released
 from reelmetrics.sources.specs import MEMBERS, MOVIES, PLANS, SUBSCRIPTION, VIEWING_HISTORY
 
 CURATED_TABLES = ("plans", "movies", "members", "subscription", "viewing_history")
 
+# Each load takes ``within``: columns such as a delivery number that keep rows, keys and references apart.
 
-def load_plans(raw: DataFrame) -> LoadResult:
+
+def load_plans(raw: DataFrame, within: tuple[str, ...] = ()) -> LoadResult:
     """Trim the price list and require a unique, non-NULL plan_id."""
-    base = stage(raw, PLANS)
-    staged = flag_duplicate_keys(base, "plan_id__clean", F.col("plan_id__clean"))
-    return finish("plans", base, staged, PLANS)
+    return load("plans", raw, PLANS, within=within)
 
 
-def load_movies(raw: DataFrame) -> LoadResult:
+def load_movies(raw: DataFrame, within: tuple[str, ...] = ()) -> LoadResult:
     """Trim, parse release dates (yyyyMMdd or yyyy-MM-dd), check widths and the key."""
-    base = stage(raw, MOVIES)
-    staged = flag_duplicate_keys(base, "movie_id__clean", F.col("movie_id"))
-    return finish("movies", base, staged, MOVIES)
+    return load("movies", raw, MOVIES, within=within)
 
 
-def load_members(raw: DataFrame) -> LoadResult:
+def load_members(raw: DataFrame, within: tuple[str, ...] = ()) -> LoadResult:
     """Trim, parse age and join date, check widths and keep one row per member."""
-    base = stage(raw, MEMBERS)
-    staged = flag_duplicate_keys(base, "member_id__clean", F.col("member_id"))
-    return finish("members", base, staged, MEMBERS)
+    return load("members", raw, MEMBERS, within=within)
 
 
-def load_subscription(raw: DataFrame, members: DataFrame, plans: DataFrame) -> LoadResult:
+def load_subscription(raw: DataFrame, members: DataFrame, plans: DataFrame, within: tuple[str, ...] = ()) -> LoadResult:
     """Trim, parse the month, check the key, the member and the plan."""
-    base = stage(raw, SUBSCRIPTION)
-    staged = flag_duplicate_keys(base, "subscription_id__clean", F.col("subscription_id"))
-    staged = flag_missing_reference(
-        staged, "member_id__clean", members.select("member_id"), "unknown_member", F.col("member_id")
-    )
     # The plan list is a fixed price list of a few rows, so broadcasting it is safe.
-    staged = flag_missing_reference(
-        staged, "plan_id__clean", F.broadcast(plans.select("plan_id")), "unknown_plan", F.col("plan_id")
-    )
-    return finish("subscription", base, staged, SUBSCRIPTION)
+    return load("subscription", raw, SUBSCRIPTION, [
+        Reference("member_id", members.select(*within, "member_id"), "unknown_member"),
+        Reference("plan_id", F.broadcast(plans.select(*within, "plan_id")), "unknown_plan"),
+    ], within)
 
 
-def load_viewing_history(raw: DataFrame, members: DataFrame, movies: DataFrame) -> LoadResult:
+def load_viewing_history(raw: DataFrame, members: DataFrame, movies: DataFrame, within: tuple[str, ...] = ()) -> LoadResult:
     """Trim, parse dates, drop re-deliveries, check the member and purge orphan views."""
-    base = stage(raw, VIEWING_HISTORY)
-    staged = flag_duplicate_keys(base, "view_id__clean", F.col("view_id"))
-    staged = flag_missing_reference(
-        staged, "member_id__clean", members.select("member_id"), "unknown_member", F.col("member_id")
-    )
-    staged = flag_missing_reference(
-        staged,
-        "movie_id__clean",
-        movies.select("movie_id"),
-        "orphan_movie",
-        F.col("movie_id"),
-        null_fails=True,
-    )
-    return finish("viewing_history", base, staged, VIEWING_HISTORY)
+    return load("viewing_history", raw, VIEWING_HISTORY, [
+        Reference("member_id", members.select(*within, "member_id"), "unknown_member"),
+        Reference("movie_id", movies.select(*within, "movie_id"), "orphan_movie", null_fails=True),
+    ], within)
+
+
+def load_table(name: str, raw: dict[str, DataFrame], loaded, within: tuple[str, ...] = ()) -> LoadResult:
+    """Load table ``name`` of ``raw``; ``loaded(table)`` gives the curated tables that it refers to."""
+    if name == "subscription":
+        return load_subscription(raw[name], loaded("members"), loaded("plans"), within)
+    if name == "viewing_history":
+        return load_viewing_history(raw[name], loaded("members"), loaded("movies"), within)
+    return {"plans": load_plans, "movies": load_movies, "members": load_members}[name](raw[name], within)
 
 
 class Warehouse:
@@ -122,30 +107,15 @@ class Warehouse:
 
     @classmethod
     def from_curated(cls, spark: SparkSession, warehouse_dir: str) -> Warehouse:
-        """Read curated tables written by :func:`load_warehouse`."""
-        return cls(
-            curated={t: spark.read.parquet(os.path.join(warehouse_dir, t)) for t in CURATED_TABLES}
-        )
+        """Read the current tables of :func:`load_warehouse`."""
+        return cls(curated={t: spark.read.parquet(f"{folder}/{t}") for t, folder in released(spark, warehouse_dir).items()})
 
     def result(self, name: str) -> LoadResult:
         """Load outcome of one table; references resolve through :meth:`table`."""
         if self._raw is None:
             raise ValueError("load results exist only for a warehouse built from raw inputs")
         if name not in self._results:
-            raw = self._raw
-            if name == "plans":
-                r = load_plans(raw["plans"])
-            elif name == "movies":
-                r = load_movies(raw["movies"])
-            elif name == "members":
-                r = load_members(raw["members"])
-            elif name == "subscription":
-                r = load_subscription(raw["subscription"], self.table("members"), self.table("plans"))
-            elif name == "viewing_history":
-                r = load_viewing_history(raw["viewing_history"], self.table("members"), self.table("movies"))
-            else:
-                raise KeyError(name)
-            self._results[name] = r
+            self._results[name] = load_table(name, self._raw, self.table)
         return self._results[name]
 
     @property
@@ -162,12 +132,7 @@ class Warehouse:
             if self._store_dir is None:
                 self._store_dir = os.path.join(checkpoint_dir(spark), "curated-" + uuid.uuid4().hex)
             path = os.path.join(self._store_dir, name)
-            result = self.result(name)
-            result.base.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                result.table.write.mode("overwrite").parquet(path)
-            finally:
-                result.base.unpersist()
+            self.result(name).table.write.mode("overwrite").parquet(path)
             self._stored[name] = spark.read.parquet(path)
         return self._stored[name]
 
@@ -208,59 +173,63 @@ class Warehouse:
         return out
 
 
-def store_load(spark: SparkSession, result: LoadResult, warehouse_dir: str) -> tuple[DataFrame, list[tuple[str, str, int]]]:
-    """Store one table with its quarantine and its counts; returns the stored table and (table, outcome, rows).
+def store_load(result: LoadResult, folder: str) -> DataFrame:
+    """Write one table with its quarantine and its counts below ``folder``, and read the table back."""
+    spark = result.raw.sparkSession
+
+    def written(rows: DataFrame, kind: str) -> DataFrame:
+        rows.drop("table_name").write.parquet(f"{folder}/{kind}/table_name={result.name}")
+        return spark.read.parquet(f"{folder}/{kind}/table_name={result.name}")
+
+    result.table.write.parquet(f"{folder}/{result.name}")
+    rejected = written(result.quarantine, "quarantine")
+    written(counted(result.name, result.raw, rejected, result.within).coalesce(1), "load_report")
+    return spark.read.parquet(f"{folder}/{result.name}")
 
-    All three replace what an earlier load of the table left, also where there
-    is nothing to set aside now.
-    """
-    def write(rows: DataFrame, kind: str) -> None:
-        rows.drop("table_name").write.mode("overwrite").parquet(os.path.join(warehouse_dir, kind, f"table_name={result.name}"))
-
-    path = os.path.join(warehouse_dir, result.name)
-    result.base.persist(StorageLevel.MEMORY_AND_DISK)
-    staged = result.staged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        result.table.write.mode("overwrite").parquet(path)
-        write(result.quarantine, "quarantine")
-        # At most eight outcomes per table reach the driver.
-        counts = [(r["table_name"], r["outcome"], r["rows"]) for r in result.report.collect()]
-        write(spark.createDataFrame(counts, "table_name string, outcome string, rows long").coalesce(1), "load_counts")
-    finally:
-        staged.unpersist()
-        result.base.unpersist()
-    return spark.read.parquet(path), counts
+
+def store_tables(results: dict[str, LoadResult], warehouse_dir: str) -> None:
+    """Write single tables with their quarantine and counts, and make them the current ones."""
+    for name, result in results.items():
+        folder = f"loads/{uuid.uuid4().hex}"
+        store_load(result, f"{warehouse_dir}/{folder}")
+        release(result.raw.sparkSession, warehouse_dir, {name: folder})
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Load all five tables in dependency order and store them under ``warehouse_dir``.
-
-    Writes ``<warehouse_dir>/<table>`` for each curated table,
-    ``<warehouse_dir>/quarantine`` (partitioned by table_name) and
-    ``<warehouse_dir>/load_report``.  Every write replaces earlier output of the
-    same table, so a rerun after a stop gives the same tables and counts and
-    never appends.  Returns the stored load report: table_name, outcome, rows.
-
-    Each table's staged rows are persisted for the length of its load, so the
-    curated table, its quarantine and its report come from one pass over the
-    input.  Tables that later loads refer to (plans, members, movies) are read
-    back from storage, which also cuts their lineage.
+    """Load all five tables in dependency order and make them the current ones of ``warehouse_dir``.
+
+    Everything is written to a new folder: the curated tables, the quarantine and
+    the load report (both by table_name).  Only when all of it is there does it
+    replace the load before, so a stop halfway leaves the old tables readable and a
+    rerun never appends.  Returns the load report: table_name, outcome, rows.
+
+    Tables that later loads refer to (plans, members, movies) are read back from
+    storage, which also cuts their lineage.
     """
     raw = read_raw_tables(spark, source_dir, fmt)
+    folder = f"loads/{uuid.uuid4().hex}"
+    stored: dict[str, DataFrame] = {}
+    for name in CURATED_TABLES:
+        stored[name] = store_load(load_table(name, raw, stored.__getitem__), f"{warehouse_dir}/{folder}")
+    release(spark, warehouse_dir, {name: folder for name in CURATED_TABLES})
+    return load_report(spark, warehouse_dir)
+
+
+def _of_current(spark: SparkSession, warehouse_dir: str, kind: str) -> DataFrame:
+    """Rows kept beside the current tables, each with its table_name."""
+    parts = [spark.read.parquet(f"{folder}/{kind}/table_name={name}").withColumn("table_name", F.lit(name))
+             for name, folder in released(spark, warehouse_dir).items()]
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    return found
 
-    report_rows: list[tuple[str, str, int]] = []
 
-    def store(result: LoadResult) -> DataFrame:
-        stored, counts = store_load(spark, result, warehouse_dir)
-        report_rows.extend(counts)
-        return stored
+def load_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Input rows of the current tables by outcome."""
+    return _of_current(spark, warehouse_dir, "load_report").select("table_name", "outcome", "rows")
 
-    plans = store(load_plans(raw["plans"]))
-    movies = store(load_movies(raw["movies"]))
-    members = store(load_members(raw["members"]))
-    store(load_subscription(raw["subscription"], members, plans))
-    store(load_viewing_history(raw["viewing_history"], members, movies))
 
-    report = spark.createDataFrame(report_rows, "table_name string, outcome string, rows long")
-    report.coalesce(1).write.mode("overwrite").parquet(os.path.join(warehouse_dir, "load_report"))
-    return spark.read.parquet(os.path.join(warehouse_dir, "load_report"))
+def stored_quarantine(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Rows set aside when the current tables were loaded: table_name, reason, value, record, rows."""
+    return _of_current(spark, warehouse_dir, "quarantine").select("table_name", "reason", "value", "record", "rows")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.reelmetrics.output.dir"
 
@@ -63,3 +63,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     target = configured or output_path(spark, "_checkpoints", uuid.uuid4().hex)
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def written(table: DataFrame) -> DataFrame:
+    """The table, written once to the checkpoint directory and read back: later uses don't compute it again."""
+    path = f"{checkpoint_dir(table.sparkSession)}/table-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -1,32 +1,33 @@
-"""Viewing events as a stream or as replayable batches.
-
-Each arriving batch (a Structured Streaming micro-batch, or a batch applied
-by :func:`apply_view_batches`) is checked with the rules of the batch load:
-row checks (dates, widths) and reference checks against the curated members
-and titles, which are fixed lookups.  The checked rows are written to their
-own partition of an event log, replacing that partition if the same epoch or
-batch runs again, so a restart or a replay never duplicates anything.
-
-Key checks need every delivery of a view_id, so they run when the log is
-read: :func:`resolve_view_log` collapses exact re-deliveries across batches,
-sends every row of a view_id that arrived with different contents to
-``duplicate_key``, and returns exactly the rows (and quarantine) the batch
-load gives for the same events, in any arrival order.
+"""Viewing events that arrive over time, kept as a stored table.
+
+Views are stored in parts by hash of view_id, so all deliveries of a view lie in
+one part.  A batch of events (a Structured Streaming micro-batch, or one applied
+by :func:`merge_views`) is checked with the rules of the batch load, then only
+the parts that it touches are written anew and released together.  A part keeps
+every delivered row with its outcome: the curated view, a repeat of it, or a
+quarantined row with its reason.  A later delivery may change the outcome of an
+earlier one, so the stored views are those that the batch load gives for the
+same events, in any order of arrival.
+
+A part remembers which batch a row came with.  A batch that is applied again
+replaces its own rows, so a restart or a replay changes nothing.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmetrics.functions.dates import parse_day
 from reelmetrics.functions.text import blank_to_null
-from reelmetrics.operators.quality import COPIES, REASON, VALUE, stage
+from reelmetrics.operators.quality import CONTENT, REASON, VALUE, check_rows
 from reelmetrics.plans.viewing import arrival_date
+from reelmetrics.session import written
+from reelmetrics.sources.releases import release, released
 from reelmetrics.sources.specs import VIEWING_HISTORY
 
 RAW_VIEW_SCHEMA = T.StructType(
@@ -40,134 +41,119 @@ RAW_VIEW_SCHEMA = T.StructType(
         T.StructField("logged_at", T.TimestampType()),
     ]
 )
-RAW_COLS = list(VIEWING_HISTORY.columns)
-CLEAN_COLS = [f"{c}__clean" for c in RAW_COLS]
-REF_REASON = "_ref_reason"
-REF_VALUE = "_ref_value"
+COLUMNS = list(VIEWING_HISTORY.columns)
 LATE_AFTER_DAYS = 7
+#: Parts of a stored table; a table keeps the number it began with.
+PARTS = 32
 
+# A stored row: clean columns, the raw row as JSON, how often the batch delivered it, the outcomes of the row
+# checks and of the reference checks, and what follows from all deliveries of the view.
+_DELIVERED = [*COLUMNS, "record", "batch", "copies", REASON, VALUE, CONTENT, "missing", "missing_value"]
 
-def check_view_events(
-    events: DataFrame, members: DataFrame, movies: DataFrame, carry: tuple[str, ...] = ()
-) -> DataFrame:
-    """Row and reference checks of one batch of raw events.
 
-    Output: raw and clean columns, ``_copies``, the row reason and value, and
-    the reference reason and value (unknown_member before orphan_movie).  The
-    member and title lookups are joined by key; Spark broadcasts them when
-    their measured size allows.
-    """
-    staged = stage(events, VIEWING_HISTORY, carry)
+def _checked(events: DataFrame, members: DataFrame, movies: DataFrame, parts: int) -> DataFrame:
+    """Rows of a batch after the row and reference checks, with the part that they belong to."""
+    rows = check_rows(events, VIEWING_HISTORY, ["batch"])
     known_members = members.select(F.col("member_id").alias("_m"), F.lit(True).alias("_m_found"))
     known_titles = movies.select(F.col("movie_id").alias("_t"), F.lit(True).alias("_t_found"))
-    joined = staged.join(known_members, staged["member_id__clean"] == known_members["_m"], "left").join(
-        known_titles, staged["movie_id__clean"] == known_titles["_t"], "left"
-    )
-    unknown_member = F.col("member_id__clean").isNotNull() & F.col("_m_found").isNull()
+    joined = rows.join(known_members, F.col("member_id") == F.col("_m"), "left").join(known_titles, F.col("movie_id") == F.col("_t"), "left")
+    stranger = F.col("member_id").isNotNull() & F.col("_m_found").isNull()
     orphan = F.col("_t_found").isNull()
-    ref_reason = F.when(unknown_member, F.lit("unknown_member")).when(orphan, F.lit("orphan_movie"))
-    ref_value = F.when(unknown_member, F.col("member_id").cast("string")).when(
-        orphan, F.col("movie_id").cast("string")
-    )
-    return joined.select(
-        *RAW_COLS,
-        *carry,
-        *CLEAN_COLS,
-        COPIES,
-        REASON,
-        VALUE,
-        ref_reason.alias(REF_REASON),
-        ref_value.alias(REF_VALUE),
-    )
+    found = joined.select(
+        *[F.col(f"{c}__clean").alias(c) for c in COLUMNS], F.to_json(F.struct(*COLUMNS)).alias("record"), "batch", REASON, VALUE, CONTENT,
+        F.when(stranger, "unknown_member").when(orphan, "orphan_movie").alias("missing"),
+        F.when(stranger, F.col("member_id")).when(orphan, F.col("movie_id")).cast("string").alias("missing_value"))
+    counted = found.groupBy(*found.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.select(*_DELIVERED, F.pmod(F.xxhash64("view_id"), F.lit(parts)).cast("int").alias("part"))
 
 
-def resolve_view_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Curated views and quarantine from a log of checked batches.
+def _resolved(rows: DataFrame) -> DataFrame:
+    """The outcome of each stored row, from all deliveries of its view."""
+    # A row without view_id is always set aside, so such rows needn't meet.
+    view = Window.partitionBy("view_id", F.when(F.col("view_id").isNull(), F.xxhash64("record")))
+    sound = F.col(REASON).isNull()
+    content = F.when(sound, F.col(CONTENT))
+    clash = sound & (F.col("view_id").isNull() | (F.min(content).over(view) != F.max(content).over(view)))
+    reason = F.coalesce(F.col(REASON), F.when(clash, F.lit("duplicate_key")), F.col("missing"))
+    value = F.when(~sound, F.col(VALUE)).when(clash, F.col("view_id").cast("string")).otherwise(F.col("missing_value"))
+    found = rows.select(*_DELIVERED, "part", reason.alias("reason"), value.alias("value"))
+    first = F.row_number().over(Window.partitionBy("view_id", F.when(F.col("reason").isNotNull(), F.xxhash64("record"))).orderBy("batch", "record"))
+    return found.withColumn("current", F.col("reason").isNull() & (first == 1))
 
-    Returns (table, quarantine).  The table has the curated view columns; the
-    quarantine has table_name, reason, value, record and rows.
-    """
-    keep = [*RAW_COLS, *CLEAN_COLS, REASON, VALUE, REF_REASON, REF_VALUE]
-    collapsed = log.groupBy(*keep).agg(F.sum(COPIES).alias(COPIES))
-    alive = F.col(REASON).isNull()
-    dup_keys = (
-        collapsed.filter(alive & F.col("view_id__clean").isNotNull())
-        .groupBy("view_id__clean")
-        .agg(F.count(F.lit(1)).alias("_variants"))
-        .filter(F.col("_variants") > 1)
-        .select(F.col("view_id__clean").alias("_dup_key"), F.lit(True).alias("_is_dup"))
-    )
-    joined = collapsed.join(dup_keys, collapsed["view_id__clean"] == dup_keys["_dup_key"], "left")
-    dup = alive & (F.col("view_id__clean").isNull() | F.col("_is_dup").isNotNull())
-    reason = F.when(~alive, F.col(REASON)).when(dup, F.lit("duplicate_key")).otherwise(F.col(REF_REASON))
-    value = (
-        F.when(~alive, F.col(VALUE))
-        .when(dup, F.col("view_id").cast("string"))
-        .otherwise(F.col(REF_VALUE))
-    )
-    resolved = joined.select(*RAW_COLS, *CLEAN_COLS, COPIES, reason.alias("reason"), value.alias("value"))
-    table = resolved.filter(F.col("reason").isNull()).select(
-        *[F.col(f"{c}__clean").alias(c) for c in RAW_COLS]
-    )
-    quarantine = resolved.filter(F.col("reason").isNotNull()).select(
-        F.lit("viewing_history").alias("table_name"),
-        "reason",
-        "value",
-        F.to_json(F.struct(*RAW_COLS)).alias("record"),
-        F.col(COPIES).alias("rows"),
-    )
-    return table, quarantine
 
+def _read(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-def read_view_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Every batch written to an event log so far."""
-    return spark.read.parquet(log_dir)
 
+_CLEAN = "view_id long, member_id long, movie_id long, watch_date date, watch_status string, main_device_type string, logged_at timestamp"
+_SCHEMA = (f"{_CLEAN}, record string, batch string, copies long, {REASON} string, {VALUE} string, {CONTENT} long, missing string, "
+           "missing_value string, reason string, value string, current boolean")
+_DAY_SCHEMA = "day date, device string, member_id long, views long"
 
-# Streaming -----------------------------------------------------------------
 
+def merge_views(batches: DataFrame, members: DataFrame, movies: DataFrame, table_dir: str, parts: int = PARTS, daily: bool = False) -> None:
+    """Merge raw events into the views stored at ``table_dir``, by view_id.
 
-def view_event_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 16) -> DataFrame:
-    """Raw viewing events arriving as Parquet files below ``landing_dir``."""
-    return (
-        spark.readStream.schema(RAW_VIEW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+    ``batches`` has the raw columns and ``batch``, the name of the batch that a row
+    came with.  Rows of a batch applied earlier are replaced.  With ``daily``, the
+    views of each member, day and device are kept as well, for
+    :func:`read_daily_counts`; it must then be set for every batch.
+    """
+    spark = batches.sparkSession
+    new = written(_checked(batches, members, movies, parts))
+    touched = [r["part"] for r in new.select("part").distinct().collect()]
+    if not touched:
+        return
+    current = released(spark, table_dir)
+    part = F.pmod(F.xxhash64("view_id"), F.lit(parts)).cast("int").alias("part")
+    old = _read(spark, [current[f"part={k}"] for k in touched if f"part={k}" in current], _SCHEMA)
+    again = new.select("batch").distinct()
+    rows = old.join(again, "batch", "left_anti").select(*_DELIVERED, part).unionByName(new)
+    folder = f"merges/{uuid.uuid4().hex}"
+    _resolved(rows).repartition("part").write.partitionBy("part").parquet(f"{table_dir}/{folder}")
+    changes: dict[str, str | None] = {f"part={k}": f"{folder}/part={k}" for k in touched}
+    if daily:
+        after = _read(spark, [f"{table_dir}/{changes[f'part={k}']}" for k in touched], _SCHEMA)
+        changes |= _count_days(spark, old, after, current, table_dir, f"{folder}-days")
+    release(spark, table_dir, changes)
 
 
-def _write_epoch(df: DataFrame, log_dir: str, epoch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(log_dir, f"epoch={epoch_id}"))
+def _count_days(spark: SparkSession, before: DataFrame, after: DataFrame, current: dict[str, str], table_dir: str, folder: str) -> dict[str, str | None]:
+    """Carry the difference between two states of some parts over to the days that it changes."""
+    def views(rows: DataFrame, sign: int) -> DataFrame:
+        kept = rows.filter(F.col("current") & F.col("watch_date").isNotNull())
+        return kept.select(F.col("watch_date").alias("day"), F.lower("main_device_type").alias("device"), "member_id", F.lit(sign).cast("long").alias("views"))
 
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "device", "member_id").agg(F.sum("views").alias("views")).filter("views <> 0")
 
-def start_view_ingest(
-    events: DataFrame,
-    members: DataFrame,
-    movies: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Ingest a stream of raw events into the event log below ``out_dir``.
+    change = written(total(views(before, -1).unionByName(views(after, 1))))
+    days = [str(r["day"]) for r in change.select("day").distinct().collect()]
+    stored = _read(spark, [current[f"day={d}"] for d in days if f"day={d}" in current], _DAY_SCHEMA)
+    total(stored.unionByName(change)).withColumn("of", F.col("day")).repartition("of").write.partitionBy("of").parquet(f"{table_dir}/{folder}")
+    left = {str(r["day"]) for r in _read(spark, [f"{table_dir}/{folder}"], _DAY_SCHEMA).select("day").distinct().collect()}
+    return {f"day={d}": f"{folder}/of={d}" if d in left else None for d in days}
 
-    Progress is kept in ``checkpoint``; after a stop the query resumes at the
-    first unfinished epoch and rewrites that epoch's partition, so nothing is
-    lost or repeated.  Read the curated views with :func:`ingested_views`.
-    """
-    log_dir = os.path.join(out_dir, "log")
 
-    def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        _write_epoch(check_view_events(batch, members, movies), log_dir, epoch_id)
+def _parts(spark: SparkSession, table_dir: str) -> DataFrame:
+    return _read(spark, [folder for name, folder in released(spark, table_dir).items() if name.startswith("part=")], _SCHEMA)
 
-    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+def stored_views(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The curated views stored at ``table_dir``, one row for each view_id."""
+    return _parts(spark, table_dir).filter("current").select(*COLUMNS)
+
+
+def stored_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Events set aside: table_name, reason, value, record (the raw row as JSON), rows, and the batch they came with."""
+    return _parts(spark, table_dir).filter(F.col("reason").isNotNull()).select(
+        F.lit("viewing_history").alias("table_name"), "reason", "value", "record", F.col("copies").alias("rows"), "batch")
 
 
-def ingested_views(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Curated views and quarantine resolved from an ingest's event log."""
-    return resolve_view_log(read_view_log(spark, os.path.join(out_dir, "log")))
+def read_daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Views and distinct viewers per watch day and device (lower case), as kept by merges with ``daily``."""
+    days = _read(spark, [folder for name, folder in released(spark, table_dir).items() if name.startswith("day=")], _DAY_SCHEMA)
+    return days.groupBy(F.col("day").alias("watch_date"), "device").agg(F.sum("views").alias("views"), F.count("member_id").alias("viewers"))
 
 
 def daily_counts(views: DataFrame) -> DataFrame:
@@ -179,73 +165,40 @@ def daily_counts(views: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_counts(
+def view_event_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 16) -> DataFrame:
+    """Raw viewing events arriving as Parquet files below ``landing_dir``."""
+    return (
+        spark.readStream.schema(RAW_VIEW_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("recursiveFileLookup", "true")
+        .parquet(landing_dir)
+    )
+
+
+def _started(events: DataFrame, write_batch, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def start_view_ingest(
     events: DataFrame,
     members: DataFrame,
     movies: DataFrame,
-    out_dir: str,
+    table_dir: str,
     checkpoint: str,
+    daily: bool = False,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep a results table of views and viewers per day and device up to date.
+    """Merge a stream of raw events into the views stored at ``table_dir``.
 
-    Each micro-batch is logged like an ingest; then the days it touched are
-    recounted from the resolved log and only those day partitions of the
-    results table (``<out_dir>/daily_counts``, partitioned by watch_date) are
-    replaced.  Late events update their day; a replayed epoch recounts the
-    same days to the same values, so restarts never double count.
+    Progress is kept in ``checkpoint``; after a stop the query resumes at the
+    first unfinished micro-batch, which replaces what it may have left, so
+    nothing is lost or repeated.
     """
-    log_dir = os.path.join(out_dir, "log")
-    results = os.path.join(out_dir, "daily_counts")
-    spark = events.sparkSession
-
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        checked = check_view_events(batch, members, movies)
-        _write_epoch(checked, log_dir, epoch_id)
-        log = read_view_log(spark, log_dir)
-        # Days to recount: those of this epoch's events, and those of any
-        # earlier delivery of the same view_ids, whose outcome may change.
-        ids = (
-            spark.read.parquet(os.path.join(log_dir, f"epoch={epoch_id}"))
-            .select("view_id__clean")
-            .filter(F.col("view_id__clean").isNotNull())
-            .distinct()
-        )
-        touched = (
-            log.join(ids, "view_id__clean", "left_semi")
-            .select(F.col("watch_date__clean").alias("watch_date"))
-            .filter(F.col("watch_date").isNotNull())
-            .distinct()
-        )
-        table, _ = resolve_view_log(log)
-        counted = daily_counts(table.join(touched, "watch_date", "left_semi"))
-        # A day left without views keeps a zero row so its partition is replaced too.
-        emptied = touched.join(counted.select("watch_date"), "watch_date", "left_anti").select(
-            "watch_date",
-            F.lit(None).cast("string").alias("device"),
-            F.lit(0).cast("long").alias("views"),
-            F.lit(0).cast("long").alias("viewers"),
-        )
-        counts = counted.unionByName(emptied)
-        (
-            counts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("watch_date")
-            .parquet(results)
-        )
+        merge_views(batch.withColumn("batch", F.lit(f"{checkpoint}#{epoch_id}")), members, movies, table_dir, daily=daily)
 
-    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The results table kept by :func:`start_daily_counts`."""
-    return (
-        spark.read.parquet(os.path.join(out_dir, "daily_counts"))
-        .filter(F.col("views") > 0)
-        .select(F.col("watch_date").cast("date").alias("watch_date"), "device", "views", "viewers")
-    )
+    return _started(events, write_batch, checkpoint, available_now)
 
 
 def late_events(events: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -269,51 +222,19 @@ def late_events(events: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
 
 def start_late_quarantine(events: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Write late events to a side table (``<out_dir>/late``), one partition per epoch."""
-    side = os.path.join(out_dir, "late")
+    side = f"{out_dir}/late"
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        _write_epoch(late_events(batch), side, epoch_id)
+        late_events(batch).write.mode("overwrite").parquet(f"{side}/epoch={epoch_id}")
 
-    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _started(events, write_batch, checkpoint, available_now)
 
 
 def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per late view_id from the side table (re-deliveries count once)."""
-    side = spark.read.parquet(os.path.join(out_dir, "late"))
+    side = spark.read.parquet(f"{out_dir}/late")
     first = F.min(F.struct("watch_date", "logged_at", "delay_days")).alias("_f")
     return side.groupBy("view_id").agg(first).select(
         "view_id", F.col("_f.watch_date").alias("watch_date"), F.col("_f.logged_at").alias("logged_at"),
         F.col("_f.delay_days").alias("delay_days"),
     )
-
-
-# Replayable batches ---------------------------------------------------------
-
-
-def apply_view_batches(
-    batches: DataFrame, batch_col: str, members: DataFrame, movies: DataFrame, table_dir: str
-) -> None:
-    """Merge one or more batches of raw events into the views table at ``table_dir``.
-
-    ``batches`` carries the raw columns and a batch id in ``batch_col``.  Each
-    batch's checked rows replace that batch's partition of the log (dynamic
-    partition overwrite), so applying a batch again, or batches in another
-    order, leaves the merged table unchanged.  Quarantined rows of each batch
-    stay in its partition with their reason; :func:`merged_views` resolves
-    view_ids across batches.
-    """
-    checked = check_view_events(batches, members, movies, carry=(batch_col,))
-    (
-        checked.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
-        .parquet(os.path.join(table_dir, "log"))
-    )
-
-
-def merged_views(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The merged views table and its quarantine."""
-    log = spark.read.parquet(os.path.join(table_dir, "log"))
-    return resolve_view_log(log)

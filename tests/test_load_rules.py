@@ -109,6 +109,17 @@ def test_quarantine_values(spark):
     assert q[("subscription", "unknown_plan", "X")] == 1
 
 
+def test_repeats_are_judged_after_trimming(spark):
+    """Rows that differ only in white space are one row; NULLs in different columns are not."""
+    rows = [(1, "Ann", "a@example.com", "30", None, "Free"), (1, " Ann\t", "a@example.com ", "30", " ", "Free"),
+            (2, "x", None, "30", None, None), (2, None, "x", "30", None, None),
+            (3, "Bo", None, "31", None, None), (3, "Bo", None, "3l", None, None)]
+    wh = Warehouse(raw={"members": spark.createDataFrame(rows, MEMBER_SCHEMA)})
+    assert sorted(r["member_id"] for r in wh.members.collect()) == [1, 3]
+    report = {(r["outcome"], r["rows"]) for r in wh.result("members").report.collect()}
+    assert report == {("loaded", 3), ("duplicate_key", 2), ("bad_number", 1)}
+
+
 def test_drop_prerelease_views_keeps_release_day(spark):
     from reelmetrics.plans.viewing import drop_prerelease_views
 

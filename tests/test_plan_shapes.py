@@ -35,3 +35,11 @@ def test_key_check_reads_only_key_columns(spark, data_dir):
     for line in schemas:
         read = line.split("ReadSchema: ")[1]
         assert read.startswith("struct<view_id:bigint>"), read
+
+
+def test_views_are_shuffled_without_unused_columns(spark, data_dir):
+    plan = _plan(jobs.value_by_plan_job(spark, os.path.join(data_dir, "sf0.001")))
+    lines = [line for line in plan.splitlines() if "HashAggregate(keys=[view_id" in line]
+    assert lines and "SortAggregate(keys=[view_id" not in plan
+    for line in lines:
+        assert not any(c in line for c in ("watch_status", "main_device_type", "logged_at", "watch_date"))

@@ -31,15 +31,15 @@ def test_conflicting_redelivery_updates_both_days(spark, scratch):
     movies = spark.createDataFrame([(100,)], "movie_id long")
     out, chk = os.path.join(base, "out"), os.path.join(base, "chk")
     events = sv.view_event_stream(spark, landing, 1)
-    sv.start_daily_counts(events, members, movies, out, chk).awaitTermination()
+    sv.start_view_ingest(events, members, movies, out, chk, daily=True).awaitTermination()
     day1 = {(r["watch_date"], r["device"]): (r["views"], r["viewers"]) for r in sv.read_daily_counts(spark, out).collect()}
     assert day1 == {(dt.date(2024, 3, 1), "tv"): (2, 2)}
 
     spark.createDataFrame(second, SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "b"))
     events = sv.view_event_stream(spark, landing, 1)
-    sv.start_daily_counts(events, members, movies, out, chk).awaitTermination()
+    sv.start_view_ingest(events, members, movies, out, chk, daily=True).awaitTermination()
     got = {(r["watch_date"], r["device"]): (r["views"], r["viewers"]) for r in sv.read_daily_counts(spark, out).collect()}
     assert got == {(dt.date(2024, 3, 1), "tv"): (1, 1)}
-    table, quarantine = sv.ingested_views(spark, out)
+    table, quarantine = sv.stored_views(spark, out), sv.stored_quarantine(spark, out)
     assert [r["view_id"] for r in table.collect()] == [2]
     assert sorted(r["reason"] for r in quarantine.collect()) == ["duplicate_key", "duplicate_key"]
