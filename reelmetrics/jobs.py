@@ -11,14 +11,15 @@ the session's output root (:func:`reelmetrics.session.output_root`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmetrics.plans import catalog, conversion, integrity, retention, revenue, subscriptions, viewing
-from reelmetrics.plans import publish, sketches
+from reelmetrics.plans import deliveries, publish, sketches
 from reelmetrics.plans.warehouse import (
     Warehouse, load_members, load_movies, load_plans, load_subscription, load_viewing_history, load_warehouse,
     store_tables,
 )
-from reelmetrics.session import output_path
+from reelmetrics.session import output_path, written
 from reelmetrics.sources.raw import read_raw, read_raw_tables
 
 
@@ -94,6 +95,36 @@ def publish_analysis_results_job(spark: SparkSession, source_dir: str) -> DataFr
     return publish.publish_analysis_results(_wh(spark, source_dir), output_path(spark, "analysis_results"))
 
 
+# Deliveries ---------------------------------------------------------------
+
+
+def load_warehouse_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every CSV delivery, keep the newest one's tables, and return the load report."""
+    return deliveries.load_warehouse_csv(read_raw(spark, source_dir, "csv_files"), output_path(spark, "delivered_warehouse"))
+
+
+def csv_column_types_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type of every delivered CSV column, inferred from its values."""
+    return deliveries.csv_column_types(read_raw(spark, source_dir, "csv_files"))
+
+
+def quarantine_trend_by_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected rows per table and reason over successive deliveries."""
+    return deliveries.quarantine_trend_by_load(read_raw(spark, source_dir, "csv_files"))
+
+
+def member_dimension_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions of each member's details over the deliveries, stored as a table."""
+    path = output_path(spark, "member_history")
+    deliveries.member_dimension_history(read_raw(spark, source_dir, "csv_files")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def delivery_row_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Curated rows that each delivery adds, changes or drops."""
+    return deliveries.delivery_row_changes(read_raw(spark, source_dir, "csv_files"))
+
+
 # Catalog ------------------------------------------------------------------
 
 
@@ -135,6 +166,25 @@ def released_views_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return viewing.released_views(wh.viewing_history, wh.movies)
 
 
+def refresh_movie_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge saved catalog pages into the curated movies; stores the refreshed table and the pages that can't be used."""
+    pages, raw = read_raw(spark, source_dir, "catalog_pages"), read_raw(spark, source_dir, "movies")
+    highest = raw.agg(F.max("movie_id")).first()[0] or 0
+    catalog.catalog_page_errors(pages).write.mode("overwrite").parquet(output_path(spark, "catalog_refresh", "page_errors"))
+    path = output_path(spark, "catalog_refresh", "movies")
+    catalog.refresh_catalog(pages, _wh(spark, source_dir).movies, highest).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def merge_duplicate_titles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge films listed under several ids; stores the kept movies and all views with kept ids."""
+    wh = _wh(spark, source_dir)
+    ids, kept, moved = catalog.merge_duplicate_titles(wh.movies, wh.viewing_history)
+    kept.write.mode("overwrite").parquet(output_path(spark, "merged_titles", "movies"))
+    moved.write.mode("overwrite").parquet(output_path(spark, "merged_titles", "viewing_history"))
+    return ids
+
+
 # Conversion ---------------------------------------------------------------
 
 
@@ -281,9 +331,51 @@ def current_plan_mismatch_job(spark: SparkSession, source_dir: str) -> DataFrame
     return subscriptions.current_plan_mismatch(wh.members, wh.subscription, wh.plans)
 
 
+def member_reactivation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members who returned to a paid plan after a free month."""
+    wh = _wh(spark, source_dir)
+    return subscriptions.member_reactivation(wh.subscription, wh.plans)
+
+
+def paid_run_survival_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long members keep paying, by the plan they began on."""
+    wh = _wh(spark, source_dir)
+    return subscriptions.paid_run_survival(wh.subscription, wh.plans)
+
+
+def revenue_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members and fees per plan expected in the next twelve months."""
+    wh = _wh(spark, source_dir)
+    return revenue.revenue_forecast(written(wh.subscription), wh.plans)
+
+
+def revenue_movements_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's change in fee revenue by new, returned, upgraded, downgraded and lapsed members."""
+    wh = _wh(spark, source_dir)
+    return revenue.revenue_movements(written(wh.subscription), wh.plans)
+
+
+def monthly_title_fee_shares_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's fees shared among the titles that paying members watched."""
+    wh = _wh(spark, source_dir)
+    return revenue.monthly_title_fee_shares(wh.subscription, wh.plans, wh.viewing_history)
+
+
 # Viewing ------------------------------------------------------------------
 
 
+def title_release_uptake_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views of each title in its first four weeks after release."""
+    wh = _wh(spark, source_dir)
+    return viewing.title_release_uptake(wh.movies, wh.viewing_history, read_raw(spark, source_dir, "viewing_archive"))
+
+
+def title_upgrade_lift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles whose free viewers start paying more often than others who watch as much."""
+    wh = _wh(spark, source_dir)
+    return viewing.title_upgrade_lift(wh.viewing_history, wh.subscription, wh.plans)
+
+
 def daily_viewing_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return viewing.daily_viewing_activity(_wh(spark, source_dir).viewing_history)
 

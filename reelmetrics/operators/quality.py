@@ -80,7 +80,7 @@ def check_rows(raw: DataFrame, spec: TableSpec, within: Sequence[str] = ()) -> D
 
     Output: the raw columns, ``c__clean`` for every column, ``_reason``
     (bad_number, bad_date, too_long or NULL), ``_value`` (the offending raw value
-    as text) and ``_content`` (a hash of the clean values).  No shuffle.
+    as text) and ``_content`` (a hash of the clean values, NULL without a key).  No shuffle.
 
     The work is layered so each expression is evaluated once per row: text is
     trimmed once, parsed once, and the checks read those columns.
@@ -121,7 +121,7 @@ def check_rows(raw: DataFrame, spec: TableSpec, within: Sequence[str] = ()) -> D
     # The hash skips NULLs, so which values are NULL is hashed as well.
     values = [F.col(f"{n}__clean") for n in cols]
     nulls = sum((F.when(v.isNull(), 1 << i).otherwise(0) for i, v in enumerate(values)), F.lit(0))
-    content = F.xxhash64(*values, nulls)
+    content = F.when(F.col(f"{spec.key}__clean").isNotNull(), F.xxhash64(*values, nulls))
     return parsed.select(*cols, *extra, *values, reason.alias(REASON), value.alias(VALUE), content.alias(CONTENT))
 
 
@@ -139,7 +139,7 @@ def one_per_key(checked: DataFrame, spec: TableSpec, within: Sequence[str] = ())
     """Curated rows by key: those of each non-NULL key whose sound rows all hold the same values, once."""
     others = [F.first(_if_sound(f"{c}__clean"), ignorenulls=True).alias(c) for c in spec.columns if c != spec.key]
     found = checked.groupBy(*within, F.col(f"{spec.key}__clean").alias(spec.key)).agg(*_limits(), *others)
-    return found.filter((F.col("_least") == F.col("_most")) & F.col(spec.key).isNotNull()).select(*within, *spec.curated_columns)
+    return found.filter(F.col("_least") == F.col("_most")).select(*within, *spec.curated_columns)
 
 
 def _parents(reference: Reference, within: Sequence[str]) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.numbers import decade_label, ratio_half_up
+from reelmetrics.functions.dates import month_index
 from reelmetrics.operators.months import held_plans, is_paid
+from reelmetrics.plans.subscriptions import plan_transition_matrix
 
 VIEW_WEIGHT = Decimal("0.1")
 
@@ -167,3 +169,79 @@ def member_lifetime_fees(subscription: DataFrame, plans: DataFrame) -> DataFrame
         F.count_if(is_paid()).cast("int").alias("paid_months"),
         F.sum("price").cast("decimal(12,2)").alias("total_fees"),
     )
+
+
+def revenue_forecast(subscription: DataFrame, plans: DataFrame, months: int = 12) -> DataFrame:
+    """Expected members and fees per plan in the months after the latest one, if members go on moving as they did.
+
+    The share that moves from one plan to another is taken over all months; a plan
+    that nobody was seen to leave or keep holds its members.  Only the table of moves
+    between plans, which has a few rows, is multiplied on the driver.
+    """
+    spark = subscription.sparkSession
+    held = held_plans(subscription, plans)
+    latest = held.groupBy("period", "plan_id").agg(F.count(F.lit(1)).alias("members"))
+    latest = latest.join(latest.agg(F.max("period").alias("period")), "period").collect()
+    moves = plan_transition_matrix(subscription, plans).groupBy("from_plan", "to_plan").agg(F.sum("members").alias("members")).collect()
+    prices = plans.select("plan_id", "price").collect()
+    leaving: dict[str, int] = {}
+    for r in moves:
+        leaving[r["from_plan"]] = leaving.get(r["from_plan"], 0) + r["members"]
+    rates = {(r["from_plan"], r["to_plan"]): r["members"] / leaving[r["from_plan"]] for r in moves}
+    rates |= {(p["plan_id"], p["plan_id"]): 1.0 for p in prices if p["plan_id"] not in leaving}
+    expected = {r["plan_id"]: float(r["members"]) for r in latest}
+    rows = []
+    for k in range(1, months + 1 if latest else 1):
+        expected = {p["plan_id"]: sum(n * rates.get((a, p["plan_id"]), 0.0) for a, n in expected.items()) for p in prices}
+        rows += [(k, p["plan_id"], expected[p["plan_id"]], expected[p["plan_id"]] * float(p["price"] or 0)) for p in prices]
+    start = latest[0]["period"] if latest else None
+    found = spark.createDataFrame(rows, "k int, plan_id string, expected_members double, expected_revenue double")
+    return found.select(F.add_months(F.lit(start).cast("date"), F.col("k")).alias("period"), "plan_id", "expected_members", "expected_revenue")
+
+
+def revenue_movements(subscription: DataFrame, plans: DataFrame) -> DataFrame:
+    """Fee revenue of each month and what changed it: new, returned, upgraded, downgraded and lapsed members.
+
+    Each member's fee is compared with the one of the month before.  A member whose
+    fee ends gets a row of 0 for the next month, so a lapse counts in the month it shows.
+    """
+    fees = held_plans(subscription, plans).select("member_id", month_index("period").alias("m"), F.col("price").cast("decimal(18,2)").alias("fee"))
+    ends = fees.agg(F.min("m").alias("first"), F.max("m").alias("last")).first()
+    first, last = (ends["first"], ends["last"]) if ends["first"] is not None else (0, -1)
+    by_month = Window.partitionBy("member_id").orderBy("m")
+    followed = fees.withColumn("_next", F.lead("m").over(by_month))
+    gone = (F.col("m") < last) & (F.coalesce("_next", F.lit(last + 2)) > F.col("m") + 1)
+    nothing = F.lit(0).cast("decimal(18,2)")
+    months = followed.select("member_id", F.explode(F.array_compact(F.array(
+        F.struct("m", "fee"), F.when(gone, F.struct((F.col("m") + 1).alias("m"), nothing.alias("fee")))))).alias("at")).select("member_id", "at.*")
+    before = F.when(F.lag("m").over(by_month) == F.col("m") - 1, F.lag("fee").over(by_month)).otherwise(nothing)
+    paid = F.max(F.when(F.col("fee") > 0, 1).otherwise(0)).over(by_month.rowsBetween(Window.unboundedPreceding, -1)) == 1
+    moved = months.select("m", "fee", F.coalesce(before, nothing).alias("before"), F.coalesce(paid, F.lit(False)).alias("paid"))
+    change, starts = F.col("fee") - F.col("before"), (F.col("before") == 0) & (F.col("fee") > 0)
+    kinds = {
+        "new_revenue": starts & ~F.col("paid"), "returned_revenue": starts & F.col("paid"),
+        "upgraded_revenue": (F.col("before") > 0) & (F.col("fee") > F.col("before")),
+        "downgraded_revenue": (F.col("fee") > 0) & (F.col("fee") < F.col("before")),
+        "lapsed_revenue": (F.col("before") > 0) & (F.col("fee") == 0),
+    }
+    sums = moved.groupBy("m").agg(F.sum("before").alias("opening_revenue"), *[F.sum(F.when(k, change)).alias(n) for n, k in kinds.items()],
+                                  F.sum("fee").alias("closing_revenue"))
+    every = subscription.sparkSession.range(first, last + 1).select(F.col("id").cast("int").alias("m"))
+    period = F.make_date((F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1))
+    columns = ["opening_revenue", *kinds, "closing_revenue"]
+    return every.join(sums, "m", "left").select(period.alias("period"), *[F.coalesce(c, nothing).cast("decimal(18,2)").alias(c) for c in columns])
+
+
+def monthly_title_fee_shares(subscription: DataFrame, plans: DataFrame, views: DataFrame) -> DataFrame:
+    """Each month's fees shared among the titles that their members watched, evenly by view.
+
+    Fees of members without a view in the month stand in one row without movie_id.
+    """
+    fees = held_plans(subscription, plans).filter("price > 0").select("member_id", "period", "price")
+    watched = views.filter(F.col("member_id").isNotNull() & F.col("watch_date").isNotNull()).groupBy(
+        "member_id", F.trunc("watch_date", "month").alias("period"), "movie_id").agg(F.count(F.lit(1)).alias("views"))
+    all_views = watched.groupBy("member_id", "period").agg(F.sum("views").alias("_all"))
+    parts = fees.join(all_views, ["member_id", "period"], "left").join(watched, ["member_id", "period"], "left")
+    share = F.coalesce(F.col("price").cast("double") * F.col("views") / F.col("_all"), F.col("price").cast("double"))
+    return parts.groupBy("period", "movie_id").agg(
+        F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("views"), F.count(F.lit(1)).alias("members"), F.sum(share).alias("fee_share"))

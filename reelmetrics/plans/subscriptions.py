@@ -7,7 +7,9 @@ the highest-priced non-NULL plan among the member's rows for that month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.dates import month_index
@@ -19,6 +21,7 @@ from reelmetrics.operators.months import (
     is_free,
     is_paid,
     month_spine,
+    paid_runs,
 )
 
 
@@ -144,3 +147,39 @@ def current_plan_mismatch(members: DataFrame, subscription: DataFrame, plans: Da
     joined = m.join(latest, "member_id")
     differs = F.col("_named_plan").isNull() | (F.col("_named_plan") != F.col("latest_plan_id"))
     return joined.filter(differs).select("member_id", "current_plan", "latest_period", "latest_plan_id")
+
+
+def member_reactivation(subscription: DataFrame, plans: DataFrame) -> DataFrame:
+    """Returns to a paid plan after at least one month on the free one.
+
+    One row per return: the month, the last paid month before it, the calendar
+    months between them (those without a plan included) and the plan taken.
+    """
+    months = Window.partitionBy("member_id").orderBy("period")
+    before = months.rowsBetween(Window.unboundedPreceding, -1)
+    carried = held_plans(subscription, plans).select(
+        "member_id", "period", "plan_id",
+        F.last(F.when(is_paid(), F.col("period")), ignorenulls=True).over(before).alias("last_paid_period"),
+        F.last(F.when(is_free(), F.col("period")), ignorenulls=True).over(before).alias("_last_free"))
+    return carried.filter(is_paid() & (F.col("_last_free") > F.col("last_paid_period"))).select(
+        "member_id", F.col("period").alias("returned_period"), "last_paid_period",
+        (month_index("period") - month_index("last_paid_period") - 1).cast("int").alias("gap_months"), "plan_id")
+
+
+def paid_run_survival(subscription: DataFrame, plans: DataFrame, last_month: dt.date = CALENDAR_LAST) -> DataFrame:
+    """Estimated share of paid runs that go on for longer than each number of months, by the plan they began on.
+
+    A run that reaches ``last_month`` may go on: it counts as at risk for as long as
+    it was seen, and never as ended (a product-limit estimate).
+    """
+    held = held_plans(subscription, plans).select("member_id", F.col("period").alias("streak_start"), "plan_id")
+    runs = paid_runs(subscription).join(held, ["member_id", "streak_start"])
+    ended = F.add_months("streak_start", F.col("months") - 1) < F.lit(last_month)
+    lengths = runs.groupBy("plan_id", "months").agg(F.count(F.lit(1)).alias("runs"), F.count_if(ended).alias("ended"))
+    grid = lengths.groupBy("plan_id").agg(F.max("months").alias("_longest")).select("plan_id", F.explode(F.sequence(F.lit(1), "_longest")).alias("months"))
+    # From here on there is a row per plan and number of months.
+    filled = grid.join(lengths, ["plan_id", "months"], "left").fillna(0, ["runs", "ended"])
+    longer = Window.partitionBy("plan_id").orderBy(F.desc("months"))
+    at_risk = filled.select("plan_id", "months", F.sum("runs").over(longer).alias("at_risk"), "ended")
+    so_far = F.collect_list(1 - F.col("ended") / F.col("at_risk")).over(Window.partitionBy("plan_id").orderBy("months"))
+    return at_risk.select("plan_id", "months", "at_risk", "ended", F.reduce(so_far, F.lit(1.0), lambda a, b: a * b).alias("survival"))

@@ -362,3 +362,48 @@ def shared_emails(members: DataFrame) -> DataFrame:
         .filter(F.col("members") >= 2)
         .orderBy("email")
     )
+
+
+def title_release_uptake(movies: DataFrame, views: DataFrame, archive: DataFrame, first: str = "2022-01-01", last: str = "2024-12-31",
+                         weeks: int = 4) -> DataFrame:
+    """Views of each title in its first weeks after release, with the mean of titles of the same paid-only status.
+
+    Views of both stores are counted per title and day before they meet the release
+    dates.  Weeks that end after ``last`` are left out.
+    """
+    titles = movies.filter(F.col("open_dt").between(F.lit(first).cast("date"), F.lit(last).cast("date"))).select("movie_id", "is_not_free", "open_dt")
+    days = views.select("movie_id", "watch_date").unionByName(archive.select("movie_id", "watch_date")).filter(
+        F.col("movie_id").isNotNull() & F.col("watch_date").isNotNull()).groupBy("movie_id", "watch_date").agg(F.count(F.lit(1)).alias("views"))
+    since = F.datediff("watch_date", "open_dt")
+    counts = days.join(titles, "movie_id").filter((since >= 0) & (since < 7 * weeks)).groupBy(
+        "movie_id", (F.floor(since / 7) + 1).cast("int").alias("week")).agg(F.sum("views").alias("views"))
+    grid = titles.select("*", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week")).filter(
+        F.date_add("open_dt", F.col("week") * 7 - 1) <= F.lit(last).cast("date"))
+    filled = grid.join(counts, ["movie_id", "week"], "left").fillna(0, ["views"])
+    means = filled.groupBy(F.col("week").alias("_week"), F.col("is_not_free").alias("_status")).agg(F.avg("views").alias("status_avg_views"))
+    return filled.join(means, (F.col("week") == F.col("_week")) & F.col("is_not_free").eqNullSafe(F.col("_status"))).select(
+        "movie_id", "week", "is_not_free", "open_dt", "views", "status_avg_views")
+
+
+def title_upgrade_lift(views: DataFrame, subscription: DataFrame, plans: DataFrame) -> DataFrame:
+    """Titles whose free viewers start paying next month more often than other free members who watch as much.
+
+    A case is a member's month on the free plan with views and with a plan the month
+    after.  A title's upgrades are compared with those expected from the share of
+    upgrades among all cases with about as many views (1-2, 3-5, 6-10, more).
+    """
+    held = held_plans(subscription, plans).select("member_id", "period", "plan_id")
+    following = held.select("member_id", F.add_months("period", -1).alias("period"), is_paid().cast("int").alias("upgrade"))
+    free = held.filter(is_free()).join(following, ["member_id", "period"]).select("member_id", "period", "upgrade")
+    watched = views.filter(F.col("member_id").isNotNull() & F.col("watch_date").isNotNull()).groupBy(
+        "member_id", F.trunc("watch_date", "month").alias("period"), "movie_id").agg(F.count(F.lit(1)).alias("views"))
+    n = F.col("views")
+    cases = watched.groupBy("member_id", "period").agg(F.sum("views").alias("views")).join(free, ["member_id", "period"]).select(
+        "member_id", "period", "upgrade", F.when(n <= 2, 0).when(n <= 5, 1).when(n <= 10, 2).otherwise(3).alias("band"))
+    # Cases of a title by band: at most four rows each, to which the shares of the four bands are joined.
+    by_band = watched.join(cases, ["member_id", "period"]).groupBy("movie_id", "band").agg(
+        F.count(F.lit(1)).alias("cases"), F.sum("upgrade").alias("upgrades"))
+    shares = cases.groupBy("band").agg(F.avg("upgrade").alias("share"))
+    totals = by_band.join(F.broadcast(shares), "band").groupBy("movie_id").agg(
+        F.sum("cases").alias("cases"), F.sum("upgrades").alias("upgrades"), F.sum(F.col("cases") * F.col("share")).alias("expected_upgrades"))
+    return totals.withColumn("lift", F.when(F.col("expected_upgrades") != 0, F.col("upgrades") / F.col("expected_upgrades")))

@@ -28,7 +28,7 @@ def _norm(v):
 def _duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, "viewing_archive"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
