@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 
 
