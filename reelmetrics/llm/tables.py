@@ -26,7 +26,7 @@ def stored(table: DataFrame) -> DataFrame:
     before = conf.get(SHUFFLE_CLEANUP)
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        table.write.parquet(path)
+        table.write.option("compression", "zstd").parquet(path)
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
     return table.sparkSession.read.schema(table.schema).parquet(path)
