@@ -9,6 +9,7 @@ from reelmetrics.llm import (
     centroid_search, context_mixing, decontamination, jaccard_join, language_id, licenses, main_text, mixing, quality, sharding,
     toxicity,
 )
+from reelmetrics.llm.tables import labelled_sample
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,11 +64,11 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of each label for every document, and whether it is toxic."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    labelled = documents.join(table(spark, folder, "labels"), "doc_id")
-    chain = toxicity.learn(labelled, ["quality", "toxic"])
+    labels = table(spark, folder, "labels").select("doc_id", "quality", "toxic")
+    chain = toxicity.learn(labelled_sample(documents, labels, toxicity.SAMPLE), ["quality", "toxic"])
     found = documents.select("doc_id", toxicity.probabilities(F.col("text"), chain, spark).alias("found"))
     return found.select("doc_id", F.col("found.quality").alias("quality_score"), F.col("found.toxic").alias("toxic_score"),
-                        (F.col("found.toxic") >= 0.5).alias("toxic"))
+                        (F.col("found.toxic") >= chain.thresholds[1]).alias("toxic"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

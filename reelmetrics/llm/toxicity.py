@@ -1,7 +1,8 @@
 """Predict several labels of texts with a chain of linear models.
 
 The categories are predicted one after another.  Each model sees the words of a
-text and the probabilities of the categories before.  For training, those come
+text, the beginnings of its longer words (so that other endings of a known word
+count) and the probabilities of the categories before.  For training, those come
 from models that didn't see the text (out of fold), as they will be for new texts.
 
 Models are fitted on a bounded sample of labelled texts; all texts are scored whole.
@@ -17,29 +18,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.llm.lookup import KeyIndex
-from reelmetrics.llm.words import LETTERS_DIGITS, pieces, words
+from reelmetrics.llm.words import BASE, CODES, LETTERS_DIGITS, mixed_bits, pieces, words
 
 SAMPLE = 12_000
 #: Texts of the sample that must have a word for it to count.
 LEAST_TEXTS = 5
 FOLDS = 3
+#: Bytes of the beginnings that longer words are known by as well.
+BEGINNINGS = (5, 7)
+
+
+def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Words and beginnings of words of all texts as hashes, and the text that each stands in."""
+    found = words(texts, LETTERS_DIGITS)
+    owner, hashes = [np.repeat(np.arange(len(texts)), np.diff(found.bounds))], [found.hashes]
+    for size in BEGINNINGS:
+        longer = found.ends - found.starts > size
+        start, value = found.starts[longer], np.full(int(longer.sum()), size, np.uint64)
+        for k in range(size):
+            value = value * np.uint64(BASE) + CODES[found.data[start + k]]
+        owner.append(owner[0][longer])
+        hashes.append(mixed_bits(value))
+    return np.concatenate(owner), np.concatenate(hashes)
 
 
 @dataclass
 class Chain:
-    """Weights of known words by category, and of the categories before."""
+    """Weights of known words by category, and of the categories before.
+
+    From its threshold on, a probability counts as a yes.
+    """
 
     categories: list[str]
     vocabulary: KeyIndex
     weights: np.ndarray
     earlier: np.ndarray
     bias: np.ndarray
+    thresholds: list[float]
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """Probabilities, one row for each category."""
-        found = words(texts, LETTERS_DIGITS)
-        place = self.vocabulary.find(found.hashes)
-        owner = np.repeat(np.arange(len(texts)), np.diff(found.bounds))
+        owner, hashes = features(texts)
+        place = self.vocabulary.find(hashes)
         pairs = np.unique(owner[place >= 0] * len(self.vocabulary.keys) + place[place >= 0])
         text, word = np.divmod(pairs, max(1, len(self.vocabulary.keys)))
         return self.scores(text, word, len(texts))
@@ -68,17 +88,29 @@ def _fit(text: np.ndarray, word: np.ndarray, extra: np.ndarray, y: np.ndarray, w
     return beta
 
 
+def _threshold(probability: np.ndarray, y: np.ndarray) -> float:
+    """The probability from which on a yes agrees best with the labels, by precision and recall (F1)."""
+    if not y.any():
+        return 0.5
+    order = np.argsort(-probability, kind="stable")
+    right = np.cumsum(y[order])
+    agreement = right / (np.arange(1, len(y) + 1) + y.sum())
+    return float(probability[order][agreement.argmax()])
+
+
 def fit_chain(texts: pa.Array, labels: np.ndarray, categories: list[str]) -> Chain:
     """Fit the chain; ``labels`` has a row of 0 and 1 for each text and a column for each category."""
     rows, hashes = [], []
     at = 0
     for batch in pieces(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
-        found = words(batch.column("text"), LETTERS_DIGITS)
-        for a, b in zip(found.bounds[:-1], found.bounds[1:]):
-            own = np.unique(found.hashes[a:b])
-            rows.append(np.full(len(own), at))
-            hashes.append(own)
-            at += 1
+        owner, found = features(batch.column("text"))
+        order = np.lexsort((found, owner))
+        owner, found = owner[order], found[order]
+        new = np.ones(len(owner), bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (found[1:] != found[:-1])
+        rows.append(owner[new] + at)
+        hashes.append(found[new])
+        at += batch.num_rows
     text = np.concatenate(rows) if rows else np.zeros(0, int)
     values, word, counts = np.unique(np.concatenate(hashes) if hashes else np.zeros(0, np.uint64),
                                      return_inverse=True, return_counts=True)
@@ -88,21 +120,21 @@ def fit_chain(texts: pa.Array, labels: np.ndarray, categories: list[str]) -> Cha
     size, n = int(common.sum()), len(texts)
     fold = np.arange(n) % FOLDS
     weights, earlier, bias = np.zeros((len(categories), size)), np.zeros((len(categories), len(categories))), np.zeros(len(categories))
-    before = np.zeros((n, 0))
+    before, thresholds = np.zeros((n, 0)), []
     for c in range(len(categories)):
         y = labels[:, c].astype(float)
         beta = _fit(text, word, before, y, size)
         weights[c], earlier[c, :c], bias[c] = beta[:size], beta[size:-1], beta[-1]
-        if c + 1 < len(categories):
-            out = np.zeros(n)
-            for k in range(FOLDS):
-                train = fold != k
-                renumbered, own = np.cumsum(train) - 1, train[text]
-                beta = _fit(renumbered[text[own]], word[own], before[train], y[train], size)
-                z = np.bincount(text, beta[:size][word], n) + before @ beta[size:-1] + beta[-1]
-                out[~train] = 1 / (1 + np.exp(-np.clip(z[~train], -40, 40)))
-            before = np.column_stack([before, out])
-    return Chain(categories, KeyIndex(values[common]), weights, earlier, bias)
+        out = np.zeros(n)
+        for k in range(FOLDS):
+            train = fold != k
+            renumbered, own = np.cumsum(train) - 1, train[text]
+            beta = _fit(renumbered[text[own]], word[own], before[train], y[train], size)
+            z = np.bincount(text, beta[:size][word], n) + before @ beta[size:-1] + beta[-1]
+            out[~train] = 1 / (1 + np.exp(-np.clip(z[~train], -40, 40)))
+        thresholds.append(_threshold(out, y))
+        before = np.column_stack([before, out])
+    return Chain(categories, KeyIndex(values[common]), weights, earlier, bias, thresholds)
 
 
 def learn(labelled: DataFrame, categories: list[str], rows: int = SAMPLE) -> Chain:
