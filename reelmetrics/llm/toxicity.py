@@ -26,6 +26,8 @@ LEAST_TEXTS = 5
 FOLDS = 3
 #: Bytes of the beginnings that longer words are known by as well.
 BEGINNINGS = (5, 7)
+#: Standard deviations by which a word's texts must differ from all texts in how many have a label.
+TELLING = 2.0
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +75,22 @@ class Chain:
 
 
 def _fit(text: np.ndarray, word: np.ndarray, extra: np.ndarray, y: np.ndarray, words_: int, steps: int = 150):
-    """Logistic regression with a ridge penalty by accelerated gradient steps; ``extra`` has dense columns."""
+    """Logistic regression with a ridge penalty by accelerated gradient steps; ``extra`` has dense columns.
+
+    Words that are about as frequent with the label as without it get no weight.
+    """
+    n = len(y)
+    texts = np.bincount(word, minlength=words_)
+    share = y.mean() if n else 0.0
+    surprise = np.abs(np.bincount(word, y[text], words_) - texts * share) / np.sqrt(texts * share * (1 - share) + 1e-9)
+    telling = surprise >= TELLING
+    own, beta = telling[word], np.zeros(words_ + extra.shape[1] + 1)
+    beta[np.append(telling, np.ones(extra.shape[1] + 1, bool))] = _descend(
+        text[own], (np.cumsum(telling) - 1)[word[own]], extra, y, int(telling.sum()), steps)
+    return beta
+
+
+def _descend(text: np.ndarray, word: np.ndarray, extra: np.ndarray, y: np.ndarray, words_: int, steps: int) -> np.ndarray:
     n = len(y)
     beta, before = np.zeros(words_ + extra.shape[1] + 1), np.zeros(words_ + extra.shape[1] + 1)
     penalty = np.concatenate([np.full(words_, 0.3), np.full(extra.shape[1], 0.3), [0.0]])
