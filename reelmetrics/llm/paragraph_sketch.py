@@ -5,131 +5,148 @@ put into three cells, one in each third of the table; a cell holds how many
 digests it got, their XOR and the XOR of their checksums.  Cells of two versions
 are subtracted, so common paragraphs cancel out.  A cell that is left with a
 single digest gives it away; taking it out of its other cells frees the next
-ones.  Digests are dealt into small tables by their value, so the work grows with
-their number, and a table whose digests stay tangled is made again with more cells.
+ones.
 
-Paragraphs are lines; a line of more than ``PIECE`` characters counts as several.
+A fingerprint has as many small tables as its text needs, each for the digests
+that end in the same bits, so the work grows with the number of paragraphs.  A
+version with fewer tables than the other is dealt into as many.  If the digests
+of a table stay tangled, that table is made again with more cells.
+
+Paragraphs are lines.  Long lines also end after some words, which a hash of the
+word and the one before it chooses, so an insertion changes only the paragraph
+around it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECE = 120
-#: Cells in the fingerprint that is given out; comparisons make tables that fit the versions.
-FINGERPRINT_CELLS = 12
+#: One of so many words ends a paragraph.
+WORDS = 16
+#: Digests of a version in one table at most, on average, and cells in a third of it.
+TABLE = 12
+THIRD = 8
 ROUNDS = 12
-#: Digests of both versions in one table, on average.
-TABLE = 16
+CELL = "struct<n: int, key: bigint, sum: int>"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and use it several times."""
+    return F.transform(F.array(value), use)[0]
 
 
 def digests(text: Column) -> Column:
     """Distinct 64-bit digests of the paragraphs in order of value; null and empty texts have none."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\n]{{1,{PIECE}}}"), F.lit(0))
-    return F.array_sort(F.array_distinct(F.transform(found, lambda x: F.xxhash64(x))))
+    def end(found: Column) -> Column:
+        chosen = lambda word, k: F.pmod(F.xxhash64(word, F.get(found, k - 1)), F.lit(WORDS)) == 0
+        return F.transform(found, lambda word, k: F.when(chosen(word, k), F.concat(word, F.lit("\n"))).otherwise(word))
 
+    marked = F.array_join(_let(F.split(F.coalesce(text, F.lit("")), r"(?<=[\s。，、！？])"), end), "")
+    lines = F.filter(F.split(marked, "\n"), lambda line: line != "")
+    return F.array_sort(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line))))
 
-def _let(value: Column, use) -> Column:
-    """Evaluate ``value`` once and use it several times."""
-    return F.transform(F.array(value), use)[0]
+
+def _tables(found: Column) -> Column:
+    """How many times the digests are halved to fit into tables."""
+    return F.ceil(F.log2(F.greatest(F.size(found) / TABLE, F.lit(1.0)))).cast("int")
 
 
-def _check(digest: Column) -> Column:
-    return F.xxhash64(digest, F.lit(3))
+def _dealt(found: Column, halvings: Column) -> Column:
+    """Digests dealt into 2**``halvings`` tables, by one more of their last bits each time."""
+    def halve(tables: Column, k: Column) -> Column:
+        bit = lambda x: F.call_function("shiftright", x, k - 1).bitwiseAND(F.lit(1))
+        return F.flatten(F.transform(tables, lambda own: F.array(F.filter(own, lambda x: bit(x) == 0), F.filter(own, lambda x: bit(x) == 1))))
 
+    steps = F.when(halvings > 0, F.sequence(F.lit(1), halvings)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(steps, F.array(found), halve)
 
-def _placed(found: Column, third: Column) -> Column:
-    """Digests with their checksum and their cell in each third."""
-    def place(x: Column) -> Column:
-        return F.struct(x.alias("key"), _check(x).alias("sum"), *[
-            F.pmod(F.xxhash64(x, third, F.lit(10 + k)), third).alias(f"c{k}") for k in range(3)])
 
-    return F.transform(found, place)
+def _place(key: Column, part: Column, third: int) -> Column:
+    """Cell of a digest in a third of its table."""
+    return F.call_function("shiftright", key, part * 12 + 24).bitwiseAND(F.lit(third - 1))
 
 
-def _xor(values: Column, field: str, start: Column) -> Column:
-    return F.aggregate(values, start, lambda total, x: total.bitwiseXOR(x[field]))
+def _cells(own: Column, third: int) -> Column:
+    """The cells of one table: 3 * ``third`` of (n, key, sum)."""
+    def cell(at: Column) -> Column:
+        part, place = F.floor(at / third).cast("int"), at % third
+        return _let(F.filter(own, lambda x: _place(x, part, third) == place), lambda inside: F.struct(
+            F.size(inside).alias("n"), F.aggregate(inside, F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x)).alias("key"),
+            F.aggregate(inside, F.lit(0), lambda total, x: total.bitwiseXOR(F.hash(x))).alias("sum")))
 
+    return F.transform(F.sequence(F.lit(0), F.lit(3 * third - 1)), cell)
 
-def cells(found: Column, third: Column) -> Column:
-    """The table of some digests: (n, key, sum) for each of 3 * ``third`` cells."""
-    def fill(placed: Column) -> Column:
-        def part(k: int) -> Column:
-            return F.transform(F.sequence(F.lit(0).cast("long"), third - 1), lambda at: _let(
-                F.filter(placed, lambda x: x[f"c{k}"] == at), lambda own: F.struct(
-                    F.size(own).cast("long").alias("n"), _xor(own, "key", F.lit(0).cast("long")).alias("key"),
-                    _xor(own, "sum", F.lit(0).cast("long")).alias("sum"))))
 
-        return F.concat(*map(part, range(3)))
+def fingerprint(found: Column) -> Column:
+    """Tables of cells for a text's digests."""
+    return F.transform(_dealt(found, _tables(found)), lambda own: _cells(own, THIRD))
 
-    return _let(_placed(found, third), fill)
 
+def written(tables: Column) -> Column:
+    """A fingerprint as a string: cells as count, keys and checksums in hexadecimal digits; empty cells are blank."""
+    def write(c: Column) -> Column:
+        return F.when(c["n"] == 0, F.lit("")).otherwise(F.concat_ws(".", c["n"].cast("string"), F.hex(c["key"]), F.hex(c["sum"].cast("long").bitwiseAND(0xFFFFFFFF))))
 
-def fingerprint(text: Column) -> Column:
-    """The paragraphs' table as a string; equal texts have equal ones."""
-    def write(x: Column) -> Column:
-        return F.concat_ws(".", x["n"].cast("string"), F.hex(x["key"]), F.hex(x["sum"]))
+    return F.array_join(F.transform(tables, lambda cells: F.array_join(F.transform(cells, write), "-")), "/")
 
-    return F.array_join(F.transform(cells(digests(text), F.lit(FINGERPRINT_CELLS // 3).cast("long")), write), "-")
 
+def _peeled(a: Column, b: Column, third: int) -> Column:
+    """Digests that only one of two tables has, or null if some stay tangled."""
+    apart = F.zip_with(a, b, lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"),
+                                                   x["sum"].bitwiseXOR(y["sum"]).alias("sum")))
+    state = f"struct<cells: array<{CELL}>, found: array<bigint>>"
 
-def _peeled(left: Column, third: Column) -> Column:
-    """Digests recovered from subtracted tables, or null if some stay tangled."""
-    cell = "struct<n: bigint, key: bigint, sum: bigint>"
-    state = f"struct<cells: array<{cell}>, found: array<bigint>>"
+    def take(c: Column, x: Column) -> Column:
+        return F.struct((c["n"] - x["n"]).alias("n"), c["key"].bitwiseXOR(x["key"]).alias("key"), c["sum"].bitwiseXOR(x["sum"]).alias("sum"))
 
     def peel(at: Column, _: Column) -> Column:
-        single = F.filter(at["cells"], lambda c: (F.abs(c["n"]) == 1) & (_check(c["key"]) == c["sum"]))
-        keys = F.array_distinct(F.transform(single, lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n"))))
-        placed = F.transform(keys, lambda x: _let(_placed(F.array(x["key"]), third)[0], lambda at: F.struct(
-            x["n"].alias("n"), at.alias("at"), F.array(at["c0"], at["c1"], at["c2"]).alias("cells"))))
+        single = F.array_distinct(F.filter(at["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.hash(c["key"]) == c["sum"])))
 
         def without(own: Column) -> Column:
-            def cell(c: Column, k: Column) -> Column:
-                return _let(F.filter(own, lambda x: F.element_at(x["cells"], (k / third).cast("int") + 1) == k % third), lambda out: F.when(F.size(out) == 0, c).otherwise(F.struct(
-                    F.aggregate(out, c["n"], lambda total, x: total - x["n"]).alias("n"),
-                    F.aggregate(out, c["key"], lambda total, x: total.bitwiseXOR(x["at"]["key"])).alias("key"),
-                    F.aggregate(out, c["sum"], lambda total, x: total.bitwiseXOR(x["at"]["sum"])).alias("sum"))))
+            def left(c: Column, k: Column) -> Column:
+                part, place = F.floor(k / third).cast("int"), k % third
+                return F.aggregate(F.filter(own, lambda x: _place(x["key"], part, third) == place), c, take)
 
-            changed = F.struct(F.transform(at["cells"], cell).alias("cells"),
-                               F.concat(at["found"], F.transform(own, lambda x: x["at"]["key"])).alias("found"))
-            return F.when(F.size(own) == 0, at).otherwise(changed).cast(state)
+            return F.when(F.size(own) == 0, at).otherwise(F.struct(
+                F.transform(at["cells"], left).alias("cells"), F.concat(at["found"], own["key"]).alias("found")).cast(state))
 
-        return _let(placed, without)
+        return _let(single, without)
 
-    start = F.struct(left.alias("cells"), F.array().cast("array<bigint>").alias("found")).cast(state)
+    start = F.struct(apart.alias("cells"), F.array().cast("array<bigint>").alias("found")).cast(state)
     end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel)
     return _let(end, lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), s["found"]))
 
 
-def _differing_part(a: Column, b: Column) -> Column:
-    def attempt(times: int) -> Column:
-        third = F.floor((F.size(a) + F.size(b)) * times / 3 + 2).cast("long")
-        return _let(third, lambda t: _peeled(F.zip_with(cells(a, t), cells(b, t), lambda x, y: F.struct(
-            (x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"),
-            x["sum"].bitwiseXOR(y["sum"]).alias("sum"))), t))
-
-    return F.coalesce(*[attempt(times) for times in (1, 2, 4)], F.concat(F.array_except(a, b), F.array_except(b, a)))
+def differing(a: Column, b: Column, of_a: Column, of_b: Column) -> Column:
+    """Digests that only one of two versions has, from their fingerprints ``of_a`` and ``of_b``.
 
+    Their digests ``a`` and ``b`` are needed where a fingerprint has too few
+    tables or cells: a table that stays tangled gets four times as many cells, and
+    again.  What may be left even then is compared digest by digest.
+    """
+    def compare(x: Column) -> Column:
+        def table(own: Column, cells: Column) -> Column:
+            larger = [_peeled(_cells(own["a"], third), _cells(own["b"], third), third) for third in (4 * THIRD, 16 * THIRD)]
+            return F.coalesce(_peeled(cells["a"], cells["b"], THIRD), *larger,
+                              F.concat(F.array_except(own["a"], own["b"]), F.array_except(own["b"], own["a"])))
 
-def differing(a: Column, b: Column) -> Column:
-    """Digests that only one of two versions has, from their subtracted tables.
+        pair = lambda p, q: F.struct(p.alias("a"), q.alias("b"))
+        return F.flatten(F.zip_with(F.zip_with(x["a"], x["b"], pair), F.zip_with(x["of_a"], x["of_b"], pair), table))
 
-    ``a`` and ``b`` are columns of digests.  A table gets about ``TABLE`` of them
-    and as many cells.  After a failure it is made again with twice as many cells,
-    and again.  What may be left even then is compared digest by digest.
-    """
-    tables = F.floor((F.size(a) + F.size(b)) / TABLE + 1).cast("long")
+    def deal(halvings: Column) -> Column:
+        def grown(dealt: Column, tables: Column) -> Column:
+            return F.when(F.size(tables) == F.size(dealt), tables).otherwise(F.transform(dealt, lambda own: _cells(own, THIRD)))
 
-    def part(k: Column, of: Column) -> Column:
-        own = lambda found: F.filter(found, lambda x: F.pmod(x, of) == k)
-        return _let(F.struct(own(a).alias("a"), own(b).alias("b")), lambda x: _differing_part(x["a"], x["b"]))
+        return _let(F.struct(_dealt(a, halvings).alias("a"), _dealt(b, halvings).alias("b")), lambda x: F.struct(
+            x["a"].alias("a"), x["b"].alias("b"), grown(x["a"], of_a).alias("of_a"), grown(x["b"], of_b).alias("of_b")))
 
-    return _let(tables, lambda of: F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), of - 1), lambda k: part(k, of))))
+    return _let(_let(F.greatest(_tables(a), _tables(b)), deal), compare)
 
 
-def likeness(a: Column, b: Column) -> Column:
+def likeness(a: Column, b: Column, of_a: Column, of_b: Column) -> Column:
     """Common paragraphs as a share of all distinct ones of two versions; 1 for two texts without any."""
-    total, apart = F.size(a) + F.size(b), F.size(differing(a, b))
-    return _let(apart, lambda d: F.when(total == 0, F.lit(1.0)).otherwise((total - d) / (total + d)))
+    total = F.size(a) + F.size(b)
+    return _let(F.size(differing(a, b, of_a, of_b)), lambda d: F.when(total == 0, F.lit(1.0)).otherwise((total - d) / (total + d)))
