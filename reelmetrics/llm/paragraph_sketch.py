@@ -25,12 +25,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: One of so many words ends a paragraph.
-WORDS = 16
+WORDS = 32
 #: Digests of a version in one table at most, on average, and cells in a third of it.
 TABLE = 12
 THIRD = 8
-ROUNDS = 12
-CELL = "struct<n: int, key: bigint, sum: int>"
+#: Times that each third is searched for single digests.
+ROUNDS = 8
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -64,20 +64,24 @@ def _dealt(found: Column, halvings: Column) -> Column:
     return F.aggregate(steps, F.array(found), halve)
 
 
-def _place(key: Column, part: Column, third: int) -> Column:
-    """Cell of a digest in a third of its table."""
-    return F.call_function("shiftright", key, part * 12 + 24).bitwiseAND(F.lit(third - 1))
+def _places(third: int) -> Column:
+    """The cells of a table: digests belong into one if their bits from ``shift`` on are ``bits``."""
+    return F.array(*[F.struct(F.lit(24 + 12 * part).alias("shift"), F.lit(bits).cast("long").alias("bits"))
+                     for part in range(3) for bits in range(third)])
+
+
+def _inside(key: Column, place: Column, third: int) -> Column:
+    return F.call_function("shiftright", key, place["shift"]).bitwiseAND(F.lit(third - 1).cast("long")) == place["bits"]
 
 
 def _cells(own: Column, third: int) -> Column:
     """The cells of one table: 3 * ``third`` of (n, key, sum)."""
-    def cell(at: Column) -> Column:
-        part, place = F.floor(at / third).cast("int"), at % third
-        return _let(F.filter(own, lambda x: _place(x, part, third) == place), lambda inside: F.struct(
+    def cell(place: Column) -> Column:
+        return _let(F.filter(own, lambda x: _inside(x, place, third)), lambda inside: F.struct(
             F.size(inside).alias("n"), F.aggregate(inside, F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x)).alias("key"),
             F.aggregate(inside, F.lit(0), lambda total, x: total.bitwiseXOR(F.hash(x))).alias("sum")))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(3 * third - 1)), cell)
+    return F.transform(_places(third), cell)
 
 
 def fingerprint(found: Column) -> Column:
@@ -97,26 +101,25 @@ def _peeled(a: Column, b: Column, third: int) -> Column:
     """Digests that only one of two tables has, or null if some stay tangled."""
     apart = F.zip_with(a, b, lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"),
                                                    x["sum"].bitwiseXOR(y["sum"]).alias("sum")))
-    state = f"struct<cells: array<{CELL}>, found: array<bigint>>"
 
     def take(c: Column, x: Column) -> Column:
         return F.struct((c["n"] - x["n"]).alias("n"), c["key"].bitwiseXOR(x["key"]).alias("key"), c["sum"].bitwiseXOR(x["sum"]).alias("sum"))
 
-    def peel(at: Column, _: Column) -> Column:
-        single = F.array_distinct(F.filter(at["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.hash(c["key"]) == c["sum"])))
+    def peel(at: Column, part: Column) -> Column:
+        # One third at a time, in which a digest has only one cell.
+        single = F.filter(F.slice(at["cells"], part * third + 1, third), lambda c: (F.abs(c["n"]) == 1) & (F.hash(c["key"]) == c["sum"]))
 
         def without(own: Column) -> Column:
-            def left(c: Column, k: Column) -> Column:
-                part, place = F.floor(k / third).cast("int"), k % third
-                return F.aggregate(F.filter(own, lambda x: _place(x["key"], part, third) == place), c, take)
+            def left(c: Column, place: Column) -> Column:
+                return F.aggregate(F.filter(own, lambda x: _inside(x["key"], place, third)), c, take)
 
             return F.when(F.size(own) == 0, at).otherwise(F.struct(
-                F.transform(at["cells"], left).alias("cells"), F.concat(at["found"], own["key"]).alias("found")).cast(state))
+                F.zip_with(at["cells"], _places(third), left).alias("cells"), F.concat(at["found"], own["key"]).alias("found")))
 
         return _let(single, without)
 
-    start = F.struct(apart.alias("cells"), F.array().cast("array<bigint>").alias("found")).cast(state)
-    end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel)
+    start = F.struct(apart.alias("cells"), F.array().cast("array<bigint>").alias("found"))
+    end = F.aggregate(F.array(*map(F.lit, [*range(3)] * ROUNDS)), start, peel)
     return _let(end, lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), s["found"]))
 
 
@@ -124,12 +127,12 @@ def differing(a: Column, b: Column, of_a: Column, of_b: Column) -> Column:
     """Digests that only one of two versions has, from their fingerprints ``of_a`` and ``of_b``.
 
     Their digests ``a`` and ``b`` are needed where a fingerprint has too few
-    tables or cells: a table that stays tangled gets four times as many cells, and
-    again.  What may be left even then is compared digest by digest.
+    tables or cells: a table that stays tangled gets twice as many cells, then
+    eight times.  What may be left even then is compared digest by digest.
     """
     def compare(x: Column) -> Column:
         def table(own: Column, cells: Column) -> Column:
-            larger = [_peeled(_cells(own["a"], third), _cells(own["b"], third), third) for third in (4 * THIRD, 16 * THIRD)]
+            larger = [_peeled(_cells(own["a"], third), _cells(own["b"], third), third) for third in (2 * THIRD, 8 * THIRD)]
             return F.coalesce(_peeled(cells["a"], cells["b"], THIRD), *larger,
                               F.concat(F.array_except(own["a"], own["b"]), F.array_except(own["b"], own["a"])))
 
