@@ -74,7 +74,7 @@ def _place(stack: list[Element]) -> Place | None:
 
 
 def _element(name: str, attributes: str, inside: bool) -> Element:
-    """An element by its name and labels; ``inside`` tells whether an article or main part is open."""
+    """An element by its name and labels; ``inside`` tells of a header whether it is in an article or main part."""
     if name in ("html", "body"):
         return Element(name)
     labels = [(kind.lower(), value.strip("\"'")) for kind, value in LABEL.findall(attributes)] if attributes else []
@@ -102,6 +102,10 @@ def blocks(page: str) -> tuple[list[str], bool]:
             out.append((text, block))
 
     block = place
+    # No tag ends after the last ">", so the search for one stops there.
+    last = page.rfind(">") + 1
+    comment = page.find("<!--", last)
+    page = page[:comment] if comment >= 0 else page
     while at < len(page):
         if stack and stack[-1].name in RAW:
             end = re.compile(rf"</{re.escape(stack[-1].name)}\b[^>]*>", re.I).search(page, at)
@@ -109,7 +113,7 @@ def blocks(page: str) -> tuple[list[str], bool]:
             stack.pop()
             place = _place(stack)
             continue
-        tag = TAG.search(page, at)
+        tag = TAG.search(page, at, last) if at < last else None
         if place:
             if not current:
                 block = place
@@ -117,6 +121,8 @@ def blocks(page: str) -> tuple[list[str], bool]:
         if not tag:
             break
         at = tag.end()
+        if at == last and page.startswith("<!--", tag.start()) and not page.endswith("-->", tag.start() + 4, at):
+            break  # a comment that never ends
         name = (tag[2] or "").lower()
         if not name:
             continue
@@ -137,7 +143,7 @@ def blocks(page: str) -> tuple[list[str], bool]:
                 # These end without an end tag: the head, and a paragraph or list item before the next one.
                 if k >= 0 and (stack[k].name == name in ("p", "li") or (stack[k].name == "head" and name not in HEAD)):
                     gone, stack[k:] = stack[k:], []
-            gone.append(_element(name, tag[3], any(e.article or e.main for e in stack)))
+            gone.append(_element(name, tag[3], name == "header" and any(e.article or e.main for e in stack)))
             stack.append(gone[-1])
         if any(e.hidden or e.labelled or e.article or e.main for e in gone):
             place = _place(stack)
