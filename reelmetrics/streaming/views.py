@@ -46,7 +46,7 @@ LATE_AFTER_DAYS = 7
 #: Parts of a stored table; a table keeps the number it began with.
 PARTS = 32
 
-# A stored row: clean columns, the raw row as JSON, how often the batch delivered it, the outcomes of the row
+# A stored row: clean columns, the raw row as JSON where it differs from them, how often the batch delivered it, the outcomes of the row
 # checks and of the reference checks, and what follows from all deliveries of the view.
 _DELIVERED = [*COLUMNS, "record", "batch", "copies", REASON, VALUE, CONTENT, "missing", "missing_value"]
 
@@ -59,8 +59,10 @@ def _checked(events: DataFrame, members: DataFrame, movies: DataFrame, parts: in
     joined = rows.join(known_members, F.col("member_id") == F.col("_m"), "left").join(known_titles, F.col("movie_id") == F.col("_t"), "left")
     stranger = F.col("member_id").isNotNull() & F.col("_m_found").isNull()
     orphan = F.col("_t_found").isNull()
+    clean = [F.col(f"{c}__clean").alias(c) for c in COLUMNS]
+    record = F.to_json(F.struct(*COLUMNS))
     found = joined.select(
-        *[F.col(f"{c}__clean").alias(c) for c in COLUMNS], F.to_json(F.struct(*COLUMNS)).alias("record"), "batch", REASON, VALUE, CONTENT,
+        *clean, F.when(record != F.to_json(F.struct(*clean)), record).alias("record"), "batch", REASON, VALUE, CONTENT,
         F.when(stranger, "unknown_member").when(orphan, "orphan_movie").alias("missing"),
         F.when(stranger, F.col("member_id")).when(orphan, F.col("movie_id")).cast("string").alias("missing_value"))
     counted = found.groupBy(*found.columns).agg(F.count(F.lit(1)).alias("copies"))
@@ -70,14 +72,14 @@ def _checked(events: DataFrame, members: DataFrame, movies: DataFrame, parts: in
 def _resolved(rows: DataFrame) -> DataFrame:
     """The outcome of each stored row, from all deliveries of its view."""
     # A row without view_id is always set aside, so such rows needn't meet.
-    view = Window.partitionBy("view_id", F.when(F.col("view_id").isNull(), F.xxhash64("record")))
+    view = Window.partitionBy("view_id", F.when(F.col("view_id").isNull(), F.xxhash64("record", *COLUMNS)))
     sound = F.col(REASON).isNull()
     content = F.when(sound, F.col(CONTENT))
     clash = sound & (F.col("view_id").isNull() | (F.min(content).over(view) != F.max(content).over(view)))
     reason = F.coalesce(F.col(REASON), F.when(clash, F.lit("duplicate_key")), F.col("missing"))
     value = F.when(~sound, F.col(VALUE)).when(clash, F.col("view_id").cast("string")).otherwise(F.col("missing_value"))
     found = rows.select(*_DELIVERED, "part", reason.alias("reason"), value.alias("value"))
-    first = F.row_number().over(Window.partitionBy("view_id", F.when(F.col("reason").isNotNull(), F.xxhash64("record"))).orderBy("batch", "record"))
+    first = F.row_number().over(Window.partitionBy("view_id", F.when(F.col("reason").isNotNull(), F.xxhash64("record", *COLUMNS))).orderBy("batch", "record"))
     return found.withColumn("current", F.col("reason").isNull() & (first == 1))
 
 
@@ -110,7 +112,7 @@ def merge_views(batches: DataFrame, members: DataFrame, movies: DataFrame, table
     again = new.select("batch").distinct()
     rows = old.join(again, "batch", "left_anti").select(*_DELIVERED, part).unionByName(new)
     folder = f"merges/{uuid.uuid4().hex}"
-    _resolved(rows).repartition("part").write.partitionBy("part").parquet(f"{table_dir}/{folder}")
+    _resolved(rows).repartition("part").write.option("compression", "zstd").partitionBy("part").parquet(f"{table_dir}/{folder}")
     changes: dict[str, str | None] = {f"part={k}": f"{folder}/part={k}" for k in touched}
     if daily:
         after = _read(spark, [f"{table_dir}/{changes[f'part={k}']}" for k in touched], _SCHEMA)
@@ -147,7 +149,7 @@ def stored_views(spark: SparkSession, table_dir: str) -> DataFrame:
 def stored_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """Events set aside: table_name, reason, value, record (the raw row as JSON), rows, and the batch they came with."""
     return _parts(spark, table_dir).filter(F.col("reason").isNotNull()).select(
-        F.lit("viewing_history").alias("table_name"), "reason", "value", "record", F.col("copies").alias("rows"), "batch")
+        F.lit("viewing_history").alias("table_name"), "reason", "value", F.coalesce("record", F.to_json(F.struct(*COLUMNS))).alias("record"), F.col("copies").alias("rows"), "batch")
 
 
 def read_daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:

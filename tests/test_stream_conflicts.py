@@ -43,3 +43,17 @@ def test_conflicting_redelivery_updates_both_days(spark, scratch):
     table, quarantine = sv.stored_views(spark, out), sv.stored_quarantine(spark, out)
     assert [r["view_id"] for r in table.collect()] == [2]
     assert sorted(r["reason"] for r in quarantine.collect()) == ["duplicate_key", "duplicate_key"]
+
+
+def test_raw_rows_are_kept_only_where_they_differ(spark, scratch):
+    ts = dt.datetime(2024, 3, 1, 12)
+    rows = [(1, 10, 100, "2024-03-01", "Completed", "TV", ts), (2, 99, 100, "2024-03-01", "Completed", "TV", ts),
+            (3, 99, 100, " 2024-03-01", "Completed", "TV", ts)]
+    events = spark.createDataFrame([(*r, "a") for r in rows], f"{SCHEMA}, batch string")
+    members, movies = spark.createDataFrame([(10,)], "member_id long"), spark.createDataFrame([(100,)], "movie_id long")
+    out = os.path.join(scratch, "records")
+    sv.merge_views(events, members, movies, out)
+    assert {r["view_id"]: r["record"] is None for r in sv._parts(spark, out).collect()} == {1: True, 2: True, 3: False}
+    records = sorted(r["record"] for r in sv.stored_quarantine(spark, out).collect())
+    assert [('"view_id":2' in r, '"watch_date":"2024-03-01"' in r) for r in records] == [(True, True), (False, False)]
+    assert '"watch_date":" 2024-03-01"' in records[1]
