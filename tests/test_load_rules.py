@@ -129,3 +129,9 @@ def test_drop_prerelease_views_keeps_release_day(spark):
         [(1, 1, dt.date(2024, 5, 9)), (2, 1, dt.date(2024, 5, 10)), (3, 2, dt.date(2020, 1, 1)),
          (4, 1, None), (5, 3, dt.date(2024, 1, 1))], "view_id long, movie_id long, watch_date date")
     assert sorted(r[0] for r in drop_prerelease_views(views, movies).collect()) == [2, 3, 4, 5]
+
+
+def test_few_rejects_are_found_without_shuffling_whole_rows(spark):
+    rejected = build(spark).result("viewing_history").quarantine
+    plan = rejected._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
