@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from reelmetrics.operators.graph import co_viewing_pagerank
 from reelmetrics.plans import models, sketches, viewing
-from reelmetrics.plans.warehouse import load_plans, store_load
+from reelmetrics.plans.warehouse import Warehouse, load_plans, store_tables, stored_quarantine
 from reelmetrics.streaming.views import late_events
 
 
@@ -17,9 +16,9 @@ def test_clean_reload_leaves_no_old_rejects(spark, tmp_path):
     schema = "plan_id string, plan_type string, price decimal(12,2), max_resolution string, max_concurrent int, downloadable string"
     good, bad = ("F", "Free", Decimal(0), "480p", 1, "N"), [("B", "Basic", Decimal(8), "1080p", 2, "Y"), ("B", "Basic", Decimal(9), "1080p", 2, "Y")]
     for rows, rejected in (([good, *bad], 2), ([good], 0)):
-        table, _ = store_load(spark, load_plans(spark.createDataFrame(rows, schema)), str(tmp_path))
-        assert [r["plan_id"] for r in table.collect()] == ["F"]
-        assert spark.read.parquet(os.path.join(str(tmp_path), "quarantine")).count() == rejected
+        store_tables({"plans": load_plans(spark.createDataFrame(rows, schema))}, str(tmp_path))
+        assert [r["plan_id"] for r in Warehouse.from_curated(spark, str(tmp_path)).plans.collect()] == ["F"]
+        assert stored_quarantine(spark, str(tmp_path)).count() == rejected
 
 
 def test_small_groups_are_counted_well(spark):
