@@ -1,16 +1,15 @@
 """Viewing events that arrive over time, kept as a stored table.
 
-Views are stored in parts by hash of view_id, so all deliveries of a view lie in
-one part.  A batch of events (a Structured Streaming micro-batch, or one applied
-by :func:`merge_views`) is checked with the rules of the batch load, then only
-the parts that it touches are written anew and released together.  A part keeps
-every delivered row with its outcome: the curated view, a repeat of it, or a
-quarantined row with its reason.  A later delivery may change the outcome of an
-earlier one, so the stored views are those that the batch load gives for the
-same events, in any order of arrival.
-
-A part remembers which batch a row came with.  A batch that is applied again
-replaces its own rows, so a restart or a replay changes nothing.
+A batch of events (a Structured Streaming micro-batch, or one applied by
+:func:`merge_views`) is checked row by row with the rules of the batch load and
+stored beside the earlier ones, which stay as they are.  What follows from all
+deliveries of a view is found when the table is read: which is the curated view,
+which repeat it, and which are set aside with a reason.  So a later delivery may
+change the outcome of an earlier one, and the views are those that the batch load
+gives for the same events, in any order of arrival.
+
+The table knows which folder holds the rows of a batch.  A batch that is applied
+again replaces its own rows, so a restart or a replay changes nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmetrics.functions.dates import parse_day
 from reelmetrics.functions.text import blank_to_null
-from reelmetrics.operators.quality import CONTENT, REASON, VALUE, check_rows
+from reelmetrics.operators.quality import REASON, VALUE, check_rows, content_hash
 from reelmetrics.plans.viewing import arrival_date
 from reelmetrics.session import written
 from reelmetrics.sources.releases import release, released
@@ -43,16 +42,13 @@ RAW_VIEW_SCHEMA = T.StructType(
 )
 COLUMNS = list(VIEWING_HISTORY.columns)
 LATE_AFTER_DAYS = 7
-#: Parts of a stored table; a table keeps the number it began with.
-PARTS = 32
 
-# A stored row: clean columns, the raw row as JSON where it differs from them, how often the batch delivered it, the outcomes of the row
-# checks and of the reference checks, and what follows from all deliveries of the view.
-_DELIVERED = [*COLUMNS, "record", "batch", "copies", REASON, VALUE, CONTENT, "missing", "missing_value"]
+# A stored row: clean columns, the raw row as JSON where it differs from them, and the outcomes of the row checks and of the reference checks.
+_DELIVERED = [*COLUMNS, "record", "batch", REASON, VALUE, "missing", "missing_value"]
 
 
-def _checked(events: DataFrame, members: DataFrame, movies: DataFrame, parts: int) -> DataFrame:
-    """Rows of a batch after the row and reference checks, with the part that they belong to."""
+def _checked(events: DataFrame, members: DataFrame, movies: DataFrame) -> DataFrame:
+    """Rows of a batch after the row and reference checks."""
     rows = check_rows(events, VIEWING_HISTORY, ["batch"])
     known_members = members.select(F.col("member_id").alias("_m"), F.lit(True).alias("_m_found"))
     known_titles = movies.select(F.col("movie_id").alias("_t"), F.lit(True).alias("_t_found"))
@@ -61,25 +57,24 @@ def _checked(events: DataFrame, members: DataFrame, movies: DataFrame, parts: in
     orphan = F.col("_t_found").isNull()
     clean = [F.col(f"{c}__clean").alias(c) for c in COLUMNS]
     record = F.to_json(F.struct(*COLUMNS))
-    found = joined.select(
-        *clean, F.when(record != F.to_json(F.struct(*clean)), record).alias("record"), "batch", REASON, VALUE, CONTENT,
+    return joined.select(
+        *clean, F.when(record != F.to_json(F.struct(*clean)), record).alias("record"), "batch", REASON, VALUE,
         F.when(stranger, "unknown_member").when(orphan, "orphan_movie").alias("missing"),
         F.when(stranger, F.col("member_id")).when(orphan, F.col("movie_id")).cast("string").alias("missing_value"))
-    counted = found.groupBy(*found.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.select(*_DELIVERED, F.pmod(F.xxhash64("view_id"), F.lit(parts)).cast("int").alias("part"))
 
 
 def _resolved(rows: DataFrame) -> DataFrame:
     """The outcome of each stored row, from all deliveries of its view."""
     # A row without view_id is always set aside, so such rows needn't meet.
-    view = Window.partitionBy("view_id", F.when(F.col("view_id").isNull(), F.xxhash64("record", *COLUMNS)))
+    view = ["view_id", F.when(F.col("view_id").isNull(), F.xxhash64("record", *COLUMNS))]
+    every = Window.partitionBy(*view)
     sound = F.col(REASON).isNull()
-    content = F.when(sound, F.col(CONTENT))
-    clash = sound & (F.col("view_id").isNull() | (F.min(content).over(view) != F.max(content).over(view)))
+    content = F.when(sound, content_hash([F.col(c) for c in COLUMNS]))
+    clash = sound & (F.col("view_id").isNull() | (F.min(content).over(every) != F.max(content).over(every)))
     reason = F.coalesce(F.col(REASON), F.when(clash, F.lit("duplicate_key")), F.col("missing"))
     value = F.when(~sound, F.col(VALUE)).when(clash, F.col("view_id").cast("string")).otherwise(F.col("missing_value"))
-    found = rows.select(*_DELIVERED, "part", reason.alias("reason"), value.alias("value"))
-    first = F.row_number().over(Window.partitionBy("view_id", F.when(F.col("reason").isNotNull(), F.xxhash64("record", *COLUMNS))).orderBy("batch", "record"))
+    found = rows.select(*_DELIVERED, reason.alias("reason"), value.alias("value"))
+    first = F.row_number().over(Window.partitionBy(*view, F.col("reason").isNull()).orderBy("batch", "record"))
     return found.withColumn("current", F.col("reason").isNull() & (first == 1))
 
 
@@ -88,12 +83,24 @@ def _read(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
 
 
 _CLEAN = "view_id long, member_id long, movie_id long, watch_date date, watch_status string, main_device_type string, logged_at timestamp"
-_SCHEMA = (f"{_CLEAN}, record string, batch string, copies long, {REASON} string, {VALUE} string, {CONTENT} long, missing string, "
-           "missing_value string, reason string, value string, current boolean")
+_SCHEMA = f"{_CLEAN}, record string, batch string, {REASON} string, {VALUE} string, missing string, missing_value string, merge string"
 _DAY_SCHEMA = "day date, device string, member_id long, views long"
 
 
-def merge_views(batches: DataFrame, members: DataFrame, movies: DataFrame, table_dir: str, parts: int = PARTS, daily: bool = False) -> None:
+def _name(batch: str | None) -> str:
+    """The name under which the table knows a batch."""
+    return "batch" if batch is None else f"batch={batch}"
+
+
+def _delivered(spark: SparkSession, current: dict[str, str]) -> DataFrame:
+    """The stored rows of all batches, each from the merge that applied it last."""
+    merges = {name.partition("=")[2] if "=" in name else None: folder for name, folder in current.items() if name.split("=")[0] == "batch"}
+    last = spark.createDataFrame([(b, f.rpartition("/")[2]) for b, f in merges.items()], "of string, last string")
+    rows = _read(spark, sorted(set(merges.values())), _SCHEMA)
+    return rows.join(F.broadcast(last), F.col("batch").eqNullSafe(F.col("of")) & (F.col("merge") == F.col("last")), "left_semi").select(*_DELIVERED)
+
+
+def merge_views(batches: DataFrame, members: DataFrame, movies: DataFrame, table_dir: str, daily: bool = False) -> None:
     """Merge raw events into the views stored at ``table_dir``, by view_id.
 
     ``batches`` has the raw columns and ``batch``, the name of the batch that a row
@@ -102,26 +109,28 @@ def merge_views(batches: DataFrame, members: DataFrame, movies: DataFrame, table
     :func:`read_daily_counts`; it must then be set for every batch.
     """
     spark = batches.sparkSession
-    new = written(_checked(batches, members, movies, parts))
-    touched = [r["part"] for r in new.select("part").distinct().collect()]
-    if not touched:
+    merge = uuid.uuid4().hex
+    folder = f"merges/{merge}"
+    _checked(batches, members, movies).withColumn("merge", F.lit(merge)).write.option("compression", "zstd").parquet(f"{table_dir}/{folder}")
+    new = _read(spark, [f"{table_dir}/{folder}"], _SCHEMA)
+    changes: dict[str, str | None] = {_name(r["batch"]): folder for r in new.select("batch").distinct().collect()}
+    if not changes:
         return
-    current = released(spark, table_dir)
-    part = F.pmod(F.xxhash64("view_id"), F.lit(parts)).cast("int").alias("part")
-    old = _read(spark, [current[f"part={k}"] for k in touched if f"part={k}" in current], _SCHEMA)
-    again = new.select("batch").distinct()
-    rows = old.join(again, "batch", "left_anti").select(*_DELIVERED, part).unionByName(new)
-    folder = f"merges/{uuid.uuid4().hex}"
-    _resolved(rows).repartition("part").write.option("compression", "zstd").partitionBy("part").parquet(f"{table_dir}/{folder}")
-    changes: dict[str, str | None] = {f"part={k}": f"{folder}/part={k}" for k in touched}
     if daily:
-        after = _read(spark, [f"{table_dir}/{changes[f'part={k}']}" for k in touched], _SCHEMA)
-        changes |= _count_days(spark, old, after, current, table_dir, f"{folder}-days")
+        current = released(spark, table_dir)
+        kept = _delivered(spark, {name: at for name, at in current.items() if name not in changes})
+        replaced = _delivered(spark, {name: at for name, at in current.items() if name in changes})
+        # Few views are delivered again; only their earlier rows matter.
+        views = new.select("view_id").unionByName(replaced.select("view_id"))
+        again = written(kept.select("view_id").join(views, "view_id", "left_semi").distinct())
+        earlier = kept.join(again, "view_id", "left_semi").select(*_DELIVERED)
+        before, after = _resolved(earlier.unionByName(replaced)), _resolved(earlier.unionByName(new.select(*_DELIVERED)))
+        changes |= _count_days(spark, before, after, current, table_dir, f"{folder}-days")
     release(spark, table_dir, changes)
 
 
 def _count_days(spark: SparkSession, before: DataFrame, after: DataFrame, current: dict[str, str], table_dir: str, folder: str) -> dict[str, str | None]:
-    """Carry the difference between two states of some parts over to the days that it changes."""
+    """Carry the difference between two states of some views over to the days that it changes."""
     def views(rows: DataFrame, sign: int) -> DataFrame:
         kept = rows.filter(F.col("current") & F.col("watch_date").isNotNull())
         return kept.select(F.col("watch_date").alias("day"), F.lower("main_device_type").alias("device"), "member_id", F.lit(sign).cast("long").alias("views"))
@@ -138,7 +147,8 @@ def _count_days(spark: SparkSession, before: DataFrame, after: DataFrame, curren
 
 
 def _parts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _read(spark, [folder for name, folder in released(spark, table_dir).items() if name.startswith("part=")], _SCHEMA)
+    """All stored rows with their outcomes."""
+    return _resolved(_delivered(spark, released(spark, table_dir)))
 
 
 def stored_views(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -148,8 +158,10 @@ def stored_views(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def stored_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """Events set aside: table_name, reason, value, record (the raw row as JSON), rows, and the batch they came with."""
-    return _parts(spark, table_dir).filter(F.col("reason").isNotNull()).select(
-        F.lit("viewing_history").alias("table_name"), "reason", "value", F.coalesce("record", F.to_json(F.struct(*COLUMNS))).alias("record"), F.col("copies").alias("rows"), "batch")
+    record = F.coalesce("record", F.to_json(F.struct(*COLUMNS))).alias("record")
+    rejected = _parts(spark, table_dir).filter(F.col("reason").isNotNull())
+    return rejected.groupBy(F.lit("viewing_history").alias("table_name"), "reason", "value", record, "batch").agg(
+        F.count(F.lit(1)).alias("rows")).select("table_name", "reason", "value", "record", "rows", "batch")
 
 
 def read_daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:
