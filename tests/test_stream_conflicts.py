@@ -57,3 +57,16 @@ def test_raw_rows_are_kept_only_where_they_differ(spark, scratch):
     records = sorted(r["record"] for r in sv.stored_quarantine(spark, out).collect())
     assert [('"view_id":2' in r, '"watch_date":"2024-03-01"' in r) for r in records] == [(True, True), (False, False)]
     assert '"watch_date":" 2024-03-01"' in records[1]
+
+
+def test_a_merge_stores_only_its_own_rows(spark, scratch):
+    """Earlier rows aren't written again, and a batch that is applied again replaces its own."""
+    ts = dt.datetime(2024, 3, 1, 12)
+    members, movies = spark.createDataFrame([(10,)], "member_id long"), spark.createDataFrame([(100,)], "movie_id long")
+    out = os.path.join(scratch, "appended")
+    for k, views in (("a", range(50)), ("b", range(50, 60)), (None, range(60, 63)), ("b", range(55, 65)), (None, range(60, 63))):
+        rows = [(v, 10, 100, "2024-03-01", "Completed", "TV", ts, k) for v in views]
+        sv.merge_views(spark.createDataFrame(rows, f"{SCHEMA}, batch string"), members, movies, out, daily=True)
+    assert spark.read.parquet(*[os.path.join(out, "merges", d) for d in os.listdir(os.path.join(out, "merges")) if "-" not in d]).count() == 76
+    assert sorted(r["view_id"] for r in sv.stored_views(spark, out).collect()) == [*range(50), *range(55, 65)]
+    assert [(r["views"], r["viewers"]) for r in sv.read_daily_counts(spark, out).collect()] == [(60, 1)]
