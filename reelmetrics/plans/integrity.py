@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.text import trim_ws
+from reelmetrics.operators.quality import by_key
 
 # Key of each raw table; the plan key is compared after trimming.
 PRIMARY_KEYS = {
@@ -19,9 +20,12 @@ PRIMARY_KEYS = {
 
 def check_primary_key(df: DataFrame, table_name: str, key: Column) -> DataFrame:
     """Key values that are NULL or on two or more rows: (table_name, key_value, rows)."""
-    counts = df.groupBy(key.cast("string").alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
-    return counts.filter(F.col("key_value").isNull() | (F.col("rows") >= 2)).select(
-        F.lit(table_name).alias("table_name"), "key_value", "rows"
+    keys = df.select(key.alias("key_value"))
+    # Most keys have one row; those without a key are counted apart, as they would all meet in one task.
+    counts = by_key(keys.filter("key_value is not null"), ["key_value"], df.count()).groupBy("key_value").agg(F.count(F.lit(1)).alias("rows"))
+    missing = keys.filter("key_value is null").groupBy("key_value").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.filter("rows >= 2").unionByName(missing).select(
+        F.lit(table_name).alias("table_name"), F.col("key_value").cast("string").alias("key_value"), "rows"
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reelmetrics.operators import quality
+from reelmetrics.plans.integrity import check_primary_key
 from reelmetrics.plans.warehouse import Warehouse, load_members, load_viewing_history
 
 VIEWS = "view_id long, member_id long, movie_id long, watch_date string, watch_status string, main_device_type string, logged_at timestamp"
@@ -26,6 +27,15 @@ def test_tasks_compare_few_keys_however_large_the_table_is(spark, monkeypatch):
     assert _most_in_a_task(table) < 250
 
 
+def test_key_checks_deal_rows_by_key(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 100)
+    keys = spark.range(5000).select(F.explode(F.array("id", "id")).alias("k")).union(spark.sql("select cast(null as long) from range(2)"))
+    found = check_primary_key(keys, "t", F.col("k"))
+    assert _most_in_a_task(found) < 250
+    assert found.filter("rows = 2").count() == 5001
+    assert found.filter("key_value is null").first()["rows"] == 2
+
+
 def test_stored_views_are_not_shuffled_for_each_parent(spark):
     views = spark.createDataFrame(
         [(1, 1, 1, "2024-01-01", None, None, None), (2, None, 1, "2024-01-01", None, None, None), (3, 9999, 1, "2024-01-01", None, None, None),
