@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reelmetrics.operators import quality
+from reelmetrics.plans.catalog import merge_duplicate_titles
 from reelmetrics.plans.integrity import check_primary_key
 from reelmetrics.plans.warehouse import Warehouse, load_members, load_viewing_history
 
@@ -52,6 +53,14 @@ def test_stored_views_are_not_shuffled_for_each_parent(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_views_meet_merged_titles_without_a_shuffle(spark):
+    movies = spark.createDataFrame([(1, "A", None), (2, "A", None), (3, "B", None)], "movie_id long, title string, open_dt date")
+    views = spark.range(3_000_000).select(F.col("id").alias("view_id"), (F.col("id") % 3 + 1).alias("movie_id"))
+    _, _, moved = merge_duplicate_titles(movies, views)
+    assert "SortMergeJoin" not in moved._jdf.queryExecution().executedPlan().toString()
+    assert {r["movie_id"]: r["count"] for r in moved.groupBy("movie_id").count().collect()} == {1: 2_000_000, 3: 1_000_000}
+
+
 def test_a_stored_warehouse_curates_each_table_once(spark, data_dir):
     wh = Warehouse.from_source(spark, f"{data_dir}/sf0.001", materialize=True)
     plan = wh.viewing_history._jdf.queryExecution().executedPlan().toString()
