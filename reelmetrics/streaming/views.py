@@ -25,7 +25,7 @@ from reelmetrics.functions.dates import parse_day
 from reelmetrics.functions.text import blank_to_null
 from reelmetrics.operators.quality import REASON, VALUE, check_rows, content_hash
 from reelmetrics.plans.viewing import arrival_date
-from reelmetrics.session import written
+from reelmetrics.session import write_compact, written
 from reelmetrics.sources.releases import release, released
 from reelmetrics.sources.specs import VIEWING_HISTORY
 
@@ -111,7 +111,7 @@ def merge_views(batches: DataFrame, members: DataFrame, movies: DataFrame, table
     spark = batches.sparkSession
     merge = uuid.uuid4().hex
     folder = f"merges/{merge}"
-    _checked(batches, members, movies).withColumn("merge", F.lit(merge)).write.option("compression", "zstd").parquet(f"{table_dir}/{folder}")
+    write_compact(_checked(batches, members, movies).withColumn("merge", F.lit(merge)), f"{table_dir}/{folder}")
     new = _read(spark, [f"{table_dir}/{folder}"], _SCHEMA)
     changes: dict[str, str | None] = {_name(r["batch"]): folder for r in new.select("batch").distinct().collect()}
     if not changes:
@@ -141,7 +141,7 @@ def _count_days(spark: SparkSession, before: DataFrame, after: DataFrame, curren
     change = written(total(views(before, -1).unionByName(views(after, 1))))
     days = [str(r["day"]) for r in change.select("day").distinct().collect()]
     stored = _read(spark, [current[f"day={d}"] for d in days if f"day={d}" in current], _DAY_SCHEMA)
-    total(stored.unionByName(change)).withColumn("of", F.col("day")).repartition("of").write.partitionBy("of").parquet(f"{table_dir}/{folder}")
+    write_compact(total(stored.unionByName(change)).withColumn("of", F.col("day")).repartition("of"), f"{table_dir}/{folder}", "of")
     left = {str(r["day"]) for r in _read(spark, [f"{table_dir}/{folder}"], _DAY_SCHEMA).select("day").distinct().collect()}
     return {f"day={d}": f"{folder}/of={d}" if d in left else None for d in days}
 

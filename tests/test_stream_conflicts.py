@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from reelmetrics.streaming import views as sv
 
 SCHEMA = (
@@ -70,3 +72,20 @@ def test_a_merge_stores_only_its_own_rows(spark, scratch):
     assert spark.read.parquet(*[os.path.join(out, "merges", d) for d in os.listdir(os.path.join(out, "merges")) if "-" not in d]).count() == 76
     assert sorted(r["view_id"] for r in sv.stored_views(spark, out).collect()) == [*range(50), *range(55, 65)]
     assert [(r["views"], r["viewers"]) for r in sv.read_daily_counts(spark, out).collect()] == [(60, 1)]
+
+
+def _shuffle_bytes(spark) -> int:
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    found = [files.apply(i) for i in range(files.size())]
+    return sum(f.length() for f in found if f.getName().startswith("shuffle_"))
+
+
+def test_a_merge_leaves_no_shuffled_views_on_local_disks(spark, scratch, monkeypatch):
+    ts, left = dt.datetime(2024, 3, 1, 12), []
+    members, movies = spark.range(20_000).selectExpr("id as member_id"), spark.createDataFrame([(100,)], "movie_id long")
+    events = spark.range(20_000).selectExpr("id as view_id", "id as member_id", "100L as movie_id", "concat('2024-03-0', 1 + id % 9) as watch_date",
+                                            "'Completed' as watch_status", "'TV' as main_device_type", "'a' as batch").withColumn("logged_at", F.lit(ts))
+    before = _shuffle_bytes(spark)
+    monkeypatch.setattr(sv, "release", lambda *_: left.append(_shuffle_bytes(spark) - before))
+    sv.merge_views(events, members, movies, os.path.join(scratch, "shuffled"), daily=True)
+    assert left[0] < 50_000
